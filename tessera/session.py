@@ -66,6 +66,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the shared work folder and read it back.
+
+    One job, and the result's plan is a plain scan: lineage is cut without computing twice.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
