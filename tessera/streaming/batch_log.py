@@ -1,0 +1,56 @@
+"""An idempotent micro-batch sink and the stream runner shared by the streaming jobs.
+
+Rows delivered twice are dropped by a checkpointed streaming ``dropDuplicates`` on the delivery
+key. Each micro-batch's partial result is written to ``<sink>/batch=<id>``, replacing whatever a
+failed attempt of the same batch left, so a replayed batch (same id, same rows) is written once.
+The final result aggregates the log; it can be compacted by rewriting it, since every partial is
+additive.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.session import job_dir, path_exists
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's partial result, replacing a partial earlier attempt."""
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All partials written so far (empty when nothing was written)."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).select(*[c.split()[0] for c in schema.split(",")])
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the Parquet files of ``table``: either ``<folder>/<table>.parquet`` or files in ``folder``."""
+    single = f"{folder.rstrip('/')}/{table}.parquet"
+    if path_exists(spark, single):
+        schema = spark.read.parquet(single).schema
+        return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    schema = spark.read.parquet(folder).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+
+
+def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                        name: str) -> None:
+    """Process everything available now, in micro-batches, then stop. Restartable from ``checkpoint``."""
+    query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+             .foreachBatch(process).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def job_paths(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
+    root = state_dir or job_dir(spark, name)
+    return f"{root}/checkpoint", f"{root}/log"
