@@ -24,11 +24,11 @@ class StepStore:
         """Write ``df`` as step ``step``, mark it latest and return the table read back."""
         path = self._path(step)
         df.write.mode("overwrite").parquet(path)
-        write_marker(self.spark, f"{self.root}/_LATEST", str(step))
+        write_marker(self.spark, f"{self.root}/LATEST", str(step))
         return self.spark.read.parquet(path)
 
     def latest_step(self) -> int | None:
-        text = read_marker(self.spark, f"{self.root}/_LATEST")
+        text = read_marker(self.spark, f"{self.root}/LATEST")
         return int(text.strip()) if text else None
 
     def load(self, step: int) -> DataFrame:

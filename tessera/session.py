@@ -106,8 +106,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a marker written by :func:`write_marker`, or None when absent."""
     if not path_exists(spark, path):
         return None
-    lines = spark.sparkContext.textFile(path).collect()
-    return "\n".join(lines)
+    fs, jpath = _hadoop_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -26,6 +26,7 @@ def table_folder(scale: str = "sf0.01") -> str:
 def spark():
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
@@ -35,6 +36,16 @@ def spark():
     yield session
 
 
+@pytest.fixture()
+def tmp_out(tmp_path):
+    return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd_folder():
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def folder():
     return table_folder("sf0.01")
