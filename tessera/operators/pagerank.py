@@ -1,103 +1,126 @@
-"""Fixed-step, unnormalised PageRank as a loop of joins and aggregations.
+"""Fixed-step, unnormalised PageRank as a loop of one join and one aggregation per step.
 
 Each step sets ``r'(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))`` over edges ``u -> v``,
 from the previous step's ranks; a vertex without incoming edges gets ``reset``. Rank held by
 vertices without outgoing edges is lost, and nothing is normalised.
 
-Plan: parallel edges are collapsed into ``(src, dst, weight)`` once, hash-partitioned by ``src``
-and checkpointed, so each step shuffles only the vertex-sized rank table to meet the edges, and
-the messages are pre-summed per destination inside each task before their shuffle.
+Plan: parallel edges are collapsed into ``(src, dst, weight)`` once, and every vertex gets a
+self edge that carries its own state (rank, out-degree, optional history) to itself. A step is
+then ``edges JOIN ranks ON src`` and ``GROUP BY dst``: the previous ranks appear once in the
+plan, so steps chain lazily and the lineage is cut (a written table) every few steps. The
+prepared edges are hash-partitioned by ``src`` and cached once, so a step shuffles only the
+vertex-sized rank table; messages are pre-summed per destination before their shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.iterative import StepStore
-from tessera.session import checkpoint
+from tessera.session import materialize
 
 
-def prepare(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(vertices(id, out_degree), weighted(src, dst, weight))`` for the step loop."""
+def prepare(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """Message edges ``(src, dst, weight, own)``: weighted graph edges plus one self edge per vertex.
+
+    ``own`` marks the self edges, whose ``weight`` column carries the vertex's out-degree.
+    """
     out_deg = edges.groupBy("src").agg(F.count("*").alias("out_degree"))
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
-    parts = edges.sparkSession.conf.get("spark.sql.shuffle.partitions")
     weighted = (pairs.join(out_deg, "src")
-                .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("weight"))
-                .repartition(int(parts), "src"))
-    vertices = (ids.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree")))
-    return checkpoint(vertices), checkpoint(weighted)
-
-
-def step(vertices: DataFrame, weighted: DataFrame, ranks: DataFrame, reset: float = 0.15) -> DataFrame:
-    """One PageRank step: ``ranks(id, rank)`` to the next ``ranks(id, rank)``."""
-    sums = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("weight")).alias("incoming")))
-    return (vertices.join(sums.withColumnRenamed("dst", "id"), "id", "left")
-            .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
+                .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("weight"), F.lit(False).alias("own")))
+    selves = (ids.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
+              .select(F.col("id").alias("src"), F.col("id").alias("dst"),
+                      F.coalesce("out_degree", F.lit(0)).cast("double").alias("weight"), F.lit(True).alias("own")))
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = materialize(weighted.unionByName(selves), "pagerank-edges")
+    return written.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def step(message_edges: DataFrame, ranks: DataFrame, reset: float = 0.15, history: bool = False) -> DataFrame:
+    """One step: ``ranks(id, rank[, hist])`` to the next; ``hist`` lists the ranks of all steps so far."""
+    state = ranks.withColumnRenamed("id", "src")
+    joined = message_edges.join(state, "src")
+    own = F.col("own")
+    cols = [F.col("dst").alias("id"),
+            F.when(~own, F.col("rank") * F.col("weight")).alias("incoming"),
+            F.when(own, F.col("weight")).alias("out_degree")]
+    if history:
+        cols.append(F.when(own, F.col("hist")).alias("hist"))
+    aggs = [F.sum("incoming").alias("incoming"), F.max("out_degree").alias("out_degree")]
+    if history:
+        aggs.append(F.max("hist").alias("hist"))
+    summed = joined.select(*cols).groupBy("id").agg(*aggs)
+    rank = (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("incoming", F.lit(0.0))).alias("rank")
+    out = [F.col("id"), rank]
+    if history:
+        out.append(F.concat("hist", F.array(rank)).alias("hist"))
+    return summed.select(*out)
 
 
 def steps(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15,
-          store: StepStore | None = None, save_every: int = 5,
-          checkpoint_every: int = 1) -> Iterator[tuple[int, DataFrame, DataFrame]]:
-    """Yield ``(step, ranks, vertices)`` for step 0 (all 1.0) through ``iterations``.
+          store: StepStore | None = None, save_every: int = 5, cut_every: int = 5,
+          history: bool = False) -> Iterator[tuple[int, DataFrame, DataFrame]]:
+    """Yield ``(step, ranks, message_edges)`` for step 0 (all 1.0) through ``iterations``.
 
     With a ``store``, ranks are written every ``save_every`` steps and at the end, and a run
-    resumes from the latest saved step; otherwise ranks are checkpointed every
-    ``checkpoint_every`` steps (and at the end) so that plans stay small.
+    resumes from the latest saved step; otherwise the lineage is cut every ``cut_every`` steps.
     """
-    vertices, weighted = prepare(ids, edges)
+    message_edges = prepare(ids, edges)
     start = 0
-    ranks = vertices.select("id", F.lit(1.0).alias("rank"))
-    if store is not None:
+    init = ids.select("id", F.lit(1.0).alias("rank"))
+    if history:
+        init = init.withColumn("hist", F.array(F.col("rank")))
+    ranks = init
+    if store is not None and not history:
         saved = store.latest_step()
         if saved is not None and 0 < saved <= iterations:
             start, ranks = saved, store.load(saved)
-    yield start, ranks, vertices
+    yield start, ranks, message_edges
     for s in range(start + 1, max(iterations, 0) + 1):
-        ranks = step(vertices, weighted, ranks, reset)
+        ranks = step(message_edges, ranks, reset, history)
         if store is not None and (s % save_every == 0 or s == iterations):
             ranks = store.save(ranks, s)
-        elif s % checkpoint_every == 0 or s == iterations:
-            ranks = checkpoint(ranks)
-        yield s, ranks, vertices
+        elif s % cut_every == 0 or s == iterations:
+            ranks = materialize(ranks, "ranks")
+        yield s, ranks, message_edges
 
 
 def pagerank(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15,
              store: StepStore | None = None, save_every: int = 5) -> DataFrame:
     """Ranks after ``iterations`` steps: ``(id, rank, out_degree)``. Zero or fewer steps leave 1.0."""
-    ranks = vertices = None
-    for _s, ranks, vertices in steps(ids, edges, iterations, reset, store, save_every, checkpoint_every=5):
+    ranks = message_edges = None
+    for _s, ranks, message_edges in steps(ids, edges, iterations, reset, store, save_every):
         pass
-    return ranks.join(vertices, "id").select("id", "rank", "out_degree")
+    degrees = message_edges.where("own").select(F.col("src").alias("id"), F.col("weight").cast("bigint").alias("out_degree"))
+    result = materialize(ranks.join(degrees, "id").select("id", "rank", "out_degree"), "pagerank")
+    message_edges.unpersist()
+    return result
 
 
 def convergence(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15) -> DataFrame:
     """Per step: ``(step, rank_sum, l1_change, max_change, n_vertices)``.
 
-    Each step's statistics join that step's ranks with the previous ones on ``id``; the small
-    per-step rows are unioned into one result.
+    Every vertex carries its rank history through the loop, so one aggregation over the final
+    table gives the statistics of all steps.
     """
-    rows = []
-    previous = None
-    for s, ranks, _vertices in steps(ids, edges, iterations, reset):
-        if previous is not None:
-            diff = ranks.join(previous.withColumnRenamed("rank", "prev"), "id")
-            rows.append(diff.agg(F.lit(s).cast("bigint").alias("step"),
-                                 F.sum("rank").alias("rank_sum"),
-                                 F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1_change"),
-                                 F.max(F.abs(F.col("rank") - F.col("prev"))).alias("max_change"),
-                                 F.count("*").alias("n_vertices")))
-        previous = ranks
-    if not rows:
-        spark = ids.sparkSession
-        return spark.createDataFrame([], "step bigint, rank_sum double, l1_change double, "
-                                         "max_change double, n_vertices bigint")
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
+    ranks = message_edges = None
+    for _s, ranks, message_edges in steps(ids, edges, iterations, reset, history=True):
+        pass
+    pairs = ranks.select(F.posexplode(F.arrays_zip(F.slice("hist", 2, max(iterations, 1)).alias("r"),
+                                                    F.slice("hist", 1, max(iterations, 1)).alias("p")))
+                         .alias("i", "rp"))
+    stats = (pairs.select((F.col("i") + 1).cast("bigint").alias("step"), F.col("rp.r").alias("r"),
+                          F.col("rp.p").alias("p"))
+             .where(F.col("r").isNotNull())
+             .groupBy("step")
+             .agg(F.sum("r").alias("rank_sum"), F.sum(F.abs(F.col("r") - F.col("p"))).alias("l1_change"),
+                  F.max(F.abs(F.col("r") - F.col("p"))).alias("max_change"), F.count("*").alias("n_vertices")))
+    result = materialize(stats, "pagerank-convergence")
+    message_edges.unpersist()
     return result

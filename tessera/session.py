@@ -61,9 +61,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialises ``df`` in the shared work folder and cuts its lineage."""
+    """Reliable checkpoint in the shared work folder: cuts the lineage, keeps the partitioning.
+
+    The rows are persisted first, so writing the checkpoint reads them back instead of
+    computing them a second time; the persisted copy is released afterwards.
+    """
+    from pyspark import StorageLevel
+
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return result
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
