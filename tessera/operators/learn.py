@@ -56,17 +56,19 @@ def draws(positions: DataFrame, first_step: int, n_steps: int, batch: int) -> Da
     """``(step, shard, draw, pos)`` for steps ``first_step .. first_step + n_steps - 1``.
 
     Draw ``k`` of step ``t`` in a shard of ``m`` examples takes position ``(t * batch + k) mod m``.
-    Rows are generated from the shard-size table, one sequence per shard.
+    The draw numbers come from a parallel ``spark.range``; the shard sizes (one per shard, a
+    handful of numbers) are inlined as literals, so no task generates more than its slice.
     """
-    lo, hi = first_step * batch, (first_step + n_steps) * batch - 1
-    sizes = shard_sizes(positions)
-    if n_steps <= 0:
-        return sizes.select(F.lit(0).cast("bigint").alias("step"), "shard", F.lit(0).cast("bigint").alias("draw"),
-                            F.lit(0).cast("bigint").alias("pos")).where(F.lit(False))
-    g = F.explode(F.sequence(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint")))
-    return (sizes.select("shard", "m", g.alias("g"))
-            .select((F.col("g") / batch).cast("bigint").alias("step"), "shard",
-                    (F.col("g") % batch).cast("bigint").alias("draw"), (F.col("g") % F.col("m")).alias("pos")))
+    spark = positions.sparkSession
+    sizes = [(int(r.shard), int(r.m)) for r in shard_sizes(positions).collect() if r.m]
+    lo, hi = first_step * batch, (first_step + max(n_steps, 0)) * batch
+    schema = "step bigint, shard int, draw bigint, pos bigint"
+    if not sizes or hi <= lo:
+        return spark.createDataFrame([], schema)
+    shards = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(m).cast("bigint").alias("m")) for s, m in sizes])
+    g = spark.range(lo, hi).select(F.col("id").alias("g"), F.inline(shards))
+    return g.select((F.col("g") / batch).cast("bigint").alias("step"), F.col("shard").cast("int").alias("shard"),
+                    (F.col("g") % batch).alias("draw"), (F.col("g") % F.col("m")).alias("pos"))
 
 
 def batches(positions: DataFrame, first_step: int, n_steps: int, batch: int) -> DataFrame:
@@ -294,7 +296,10 @@ def _train_rounds(positions: DataFrame, first: int, count: int, batch: int, loca
     boundaries.update(s for s in stops if start < s < end)
     if store is not None:
         boundaries.update(s for s in range(start + 1, end) if s % save_every == 0)
-    use_blocks = per_round * min(block_rounds, max(end - start, 1)) <= max_block_examples or local_steps > 1
+    # rounds per task-sized block: bounded by max_block_examples; local steps need at least one round
+    fit = max_block_examples // max(per_round, 1)
+    use_blocks = fit >= 1 or local_steps > 1
+    block_rounds = max(1, min(block_rounds, fit))
     t = start
     kernel = _rounds_kernel(lr)
     if use_blocks:
@@ -379,7 +384,7 @@ def schedule(total: int, start: int, small_every: int, full_every: int) -> list[
 
 def train_local(positions: DataFrame, rounds: int, local_steps: int, lr: float = LEARNING_RATE,
                 base: DataFrame | None = None, evaluate_after: Sequence[int] = (), on_round=None,
-                block_rounds: int = 20) -> SyncState:
+                block_rounds: int = 20, max_block_examples: int = 200_000) -> SyncState:
     """Local-step SGD: per round every shard runs ``local_steps`` sequential updates on its own
     copy of the shared weights, then the copies' changes are summed into the shared weights.
 
@@ -389,11 +394,8 @@ def train_local(positions: DataFrame, rounds: int, local_steps: int, lr: float =
     round listed in ``evaluate_after``.
     """
     stops = sorted({r + 1 for r in evaluate_after})
-    if local_steps == 1:
-        return _train_rounds(positions, 0, rounds, 1, 1, lr, base, None, 10, stops, on_round, block_rounds,
-                             1 << 62)
     return _train_rounds(positions, 0, rounds, 1, local_steps, lr, base, None, 10, stops, on_round, block_rounds,
-                         1 << 62)
+                         max_block_examples)
 
 
 def _chunk_trainer(iterations: int, lr: float, l2: float):

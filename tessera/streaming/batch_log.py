@@ -43,9 +43,21 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                         name: str) -> None:
-    """Process everything available now, in micro-batches, then stop. Restartable from ``checkpoint``."""
+    """Process everything available now, in micro-batches, then stop. Restartable from ``checkpoint``.
+
+    The de-duplication state grows with the number of distinct keys, so a session still on the
+    default in-memory state store is switched to RocksDB, which keeps state on local disk.
+    """
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_STORE, MEMORY_STORE) == MEMORY_STORE:
+        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
     query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
              .foreachBatch(process).trigger(availableNow=True).start())
     query.awaitTermination()

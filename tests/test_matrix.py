@@ -37,7 +37,7 @@ def test_blocks_agree_with_cells(a4, block):
         want = dense[r.bi * block:(r.bi + 1) * block, r.bj * block:(r.bj + 1) * block]
         assert np.array_equal(got, want)
     product = {}
-    for r in mx.multiply_blocks(blocks, blocks).collect():
+    for r in mx.multiply_blocks(blocks, blocks, fan_in=2).collect():
         product[(r.bi, r.bj)] = np.array(r.data).reshape(r.n_rows, r.n_cols)
     full = np.block([[product[(bi, bj)] for bj in range(-(-4 // block))] for bi in range(-(-4 // block))])
     assert np.allclose(full, dense @ dense)

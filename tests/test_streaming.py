@@ -40,7 +40,6 @@ def test_anagram_counts_in_batches_with_restart(spark, small_folder, tmp_out):
     pq.write_table(table.slice(half), os.path.join(landing, "b.parquet"))
     pq.write_table(table.slice(0, 20), os.path.join(landing, "c.parquet"))
     got = spark_rows(jobs.stream_anagram_counts(spark, landing, state_dir=state))
-    batch = text.anagram_group_size_histogram  # noqa: F841 (laws checked below against the batch job)
     want = spark_rows(text.anagram_classes(spark, small_folder).select("signature", "n_words", "n_spellings"))
     got_classes = [r for r in got if r[2] >= 2]
     assert got_classes == want
