@@ -8,8 +8,11 @@ Plan: parallel edges are collapsed into ``(src, dst, weight)`` once, and every v
 self edge that carries its own state (rank, out-degree, optional history) to itself. A step is
 then ``edges JOIN ranks ON src`` and ``GROUP BY dst``: the previous ranks appear once in the
 plan, so steps chain lazily and the lineage is cut (a written table) every few steps. The
-prepared edges are hash-partitioned by ``src`` and cached once, so a step shuffles only the
-vertex-sized rank table; messages are pre-summed per destination before their shuffle.
+prepared edges are hash-partitioned by ``(src, salt)`` and cached once, so a step shuffles only
+the vertex-sized rank table; messages are pre-summed per destination before their shuffle.
+A source with more out-edges than about half a partition's share is hot: its edges are spread
+over several salts by destination, and its rank row is copied to each salt through a small
+broadcast table of hot vertices (at most about four per partition).
 """
 
 from __future__ import annotations
@@ -24,28 +27,47 @@ from tessera.operators.iterative import StepStore
 from tessera.session import materialize
 
 
-def prepare(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """Message edges ``(src, dst, weight, own)``: weighted graph edges plus one self edge per vertex.
+def prepare(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(message_edges, hot)`` for the step loop.
 
-    ``own`` marks the self edges, whose ``weight`` column carries the vertex's out-degree.
+    ``message_edges(src, salt, dst, weight, own)`` holds the weighted graph edges plus one self
+    edge per vertex; ``own`` marks the self edges, whose ``weight`` carries the out-degree.
+    ``hot(id, n_salt)`` lists the sources whose edges are split over ``n_salt`` salts.
     """
-    out_deg = edges.groupBy("src").agg(F.count("*").alias("out_degree"))
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out_deg = materialize(edges.groupBy("src").agg(F.count("*").alias("out_degree")), "out-degrees")
+    n_edges = out_deg.agg(F.sum("out_degree")).first()[0] or 0
+    per_salt = max(1000, n_edges // (2 * parts))
+    hot = out_deg.where(F.col("out_degree") > per_salt).select(
+        F.col("src").alias("id"), F.least(F.lit(parts), F.ceil(F.col("out_degree") / per_salt)).cast("int").alias("n_salt"))
+    hot = materialize(hot, "hot-sources")
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
     weighted = (pairs.join(out_deg, "src")
                 .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("weight"), F.lit(False).alias("own")))
     selves = (ids.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
               .select(F.col("id").alias("src"), F.col("id").alias("dst"),
                       F.coalesce("out_degree", F.lit(0)).cast("double").alias("weight"), F.lit(True).alias("own")))
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = materialize(weighted.unionByName(selves), "pagerank-edges")
-    return written.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    salted = (weighted.unionByName(selves)
+              .join(F.broadcast(hot.withColumnRenamed("id", "src")), "src", "left")
+              .withColumn("salt", F.when(F.col("n_salt").isNull(), F.lit(0))
+                          .otherwise(F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int"))
+              .select("src", "salt", "dst", "weight", "own"))
+    written = materialize(salted, "pagerank-edges")
+    return written.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK), hot
 
 
-def step(message_edges: DataFrame, ranks: DataFrame, reset: float = 0.15, history: bool = False) -> DataFrame:
+def step(message_edges: DataFrame, ranks: DataFrame, reset: float = 0.15, history: bool = False,
+         hot: DataFrame | None = None) -> DataFrame:
     """One step: ``ranks(id, rank[, hist])`` to the next; ``hist`` lists the ranks of all steps so far."""
     state = ranks.withColumnRenamed("id", "src")
-    joined = message_edges.join(state, "src")
+    if hot is not None:
+        copies = F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)
+        state = (state.join(F.broadcast(hot.withColumnRenamed("id", "src")), "src", "left")
+                 .withColumn("salt", F.explode(copies)).drop("n_salt"))
+    else:
+        state = state.withColumn("salt", F.lit(0))
+    joined = message_edges.join(state, ["src", "salt"])
     own = F.col("own")
     cols = [F.col("dst").alias("id"),
             F.when(~own, F.col("rank") * F.col("weight")).alias("incoming"),
@@ -71,7 +93,7 @@ def steps(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15
     With a ``store``, ranks are written every ``save_every`` steps and at the end, and a run
     resumes from the latest saved step; otherwise the lineage is cut every ``cut_every`` steps.
     """
-    message_edges = prepare(ids, edges)
+    message_edges, hot = prepare(ids, edges)
     start = 0
     init = ids.select("id", F.lit(1.0).alias("rank"))
     if history:
@@ -83,7 +105,7 @@ def steps(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15
             start, ranks = saved, store.load(saved)
     yield start, ranks, message_edges
     for s in range(start + 1, max(iterations, 0) + 1):
-        ranks = step(message_edges, ranks, reset, history)
+        ranks = step(message_edges, ranks, reset, history, hot)
         if store is not None and (s % save_every == 0 or s == iterations):
             ranks = store.save(ranks, s)
         elif s % cut_every == 0 or s == iterations:

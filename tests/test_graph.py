@@ -49,6 +49,36 @@ def test_worked_pagerank(spark, worked):
     assert {r.id: r.rank for r in pr.pagerank(ids, edges, 0).collect()} == {i: 1.0 for i in range(1, 6)}
 
 
+def test_hot_sources_are_salted(spark):
+    # a star: one source with far more out-edges than a partition's share, plus a chain
+    star = [f"0 {d}" for d in range(1, 5001)] + [f"{d} {d + 1}" for d in range(1, 300)]
+    edges = valid_edges(parse_edge_lines(lines(spark, star)))
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    message_edges, hot = pr.prepare(ids, edges)
+    assert [(r.id, r.n_salt > 1) for r in hot.collect()] == [(0, True)]
+    assert message_edges.where("src = 0 AND NOT own").select("salt").distinct().count() > 1
+    got = {r.id: r.rank for r in pr.pagerank(ids, edges, 3).collect()}
+    assert got.keys() == brute_force_pagerank(star, 3).keys()
+    want = brute_force_pagerank(star, 3)
+    assert all(abs(got[v] - want[v]) < 1e-12 for v in want)
+
+
+def brute_force_pagerank(edge_lines, iterations, reset=0.15):
+    """Plain Python PageRank with the same update rule, for comparison."""
+    pairs = [tuple(int(x) for x in line.split()) for line in edge_lines]
+    vertices = {v for p in pairs for v in p}
+    out = {v: 0 for v in vertices}
+    for s, _d in pairs:
+        out[s] += 1
+    ranks = {v: 1.0 for v in vertices}
+    for _ in range(iterations):
+        incoming = {v: 0.0 for v in vertices}
+        for s, d in pairs:
+            incoming[d] += ranks[s] / out[s]
+        ranks = {v: reset + (1 - reset) * incoming[v] for v in vertices}
+    return ranks
+
+
 def test_cycle_keeps_rank_one(spark):
     edges = valid_edges(parse_edge_lines(lines(spark, ["1 2", "2 3", "3 1"])))
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
