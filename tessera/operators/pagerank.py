@@ -27,33 +27,38 @@ from tessera.operators.iterative import StepStore
 from tessera.session import materialize
 
 
-def prepare(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``(message_edges, hot)`` for the step loop.
 
     ``message_edges(src, salt, dst, weight, own)`` holds the weighted graph edges plus one self
     edge per vertex; ``own`` marks the self edges, whose ``weight`` carries the out-degree.
-    ``hot(id, n_salt)`` lists the sources whose edges are split over ``n_salt`` salts.
+    ``hot(id, n_salt)`` lists the sources whose edges are split over ``n_salt`` salts, or is None
+    when no source is hot. A hot source has more than ``n_edges / (2 * partitions)`` out-edges,
+    so there are at most ``2 * partitions`` of them: a bounded table, safe to collect and broadcast.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_deg = materialize(edges.groupBy("src").agg(F.count("*").alias("out_degree")), "out-degrees")
+    out_deg = edges.groupBy("src").agg(F.count("*").alias("out_degree")).persist(StorageLevel.MEMORY_AND_DISK)
     n_edges = out_deg.agg(F.sum("out_degree")).first()[0] or 0
     per_salt = max(1000, n_edges // (2 * parts))
-    hot = out_deg.where(F.col("out_degree") > per_salt).select(
-        F.col("src").alias("id"), F.least(F.lit(parts), F.ceil(F.col("out_degree") / per_salt)).cast("int").alias("n_salt"))
-    hot = materialize(hot, "hot-sources")
+    hot_rows = [(int(r.src), min(parts, -(-int(r.out_degree) // per_salt)))
+                for r in out_deg.where(F.col("out_degree") > per_salt).collect()]
+    hot = spark.createDataFrame(hot_rows, "id bigint, n_salt int") if hot_rows else None
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
     weighted = (pairs.join(out_deg, "src")
                 .select("src", "dst", (F.col("mult") / F.col("out_degree")).alias("weight"), F.lit(False).alias("own")))
     selves = (ids.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
               .select(F.col("id").alias("src"), F.col("id").alias("dst"),
                       F.coalesce("out_degree", F.lit(0)).cast("double").alias("weight"), F.lit(True).alias("own")))
-    salted = (weighted.unionByName(selves)
-              .join(F.broadcast(hot.withColumnRenamed("id", "src")), "src", "left")
-              .withColumn("salt", F.when(F.col("n_salt").isNull(), F.lit(0))
-                          .otherwise(F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int"))
-              .select("src", "salt", "dst", "weight", "own"))
-    written = materialize(salted, "pagerank-edges")
+    both = weighted.unionByName(selves)
+    if hot is None:
+        salted = both.withColumn("salt", F.lit(0))
+    else:
+        salted = (both.join(F.broadcast(hot.withColumnRenamed("id", "src")), "src", "left")
+                  .withColumn("salt", F.when(F.col("n_salt").isNull(), F.lit(0))
+                              .otherwise(F.pmod(F.xxhash64("dst"), F.col("n_salt"))).cast("int")))
+    written = materialize(salted.select("src", "salt", "dst", "weight", "own"), "pagerank-edges")
+    out_deg.unpersist()
     return written.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK), hot
 
 

@@ -26,6 +26,8 @@ def test_worked_traces(a4):
     partial = {(r.bi, r.bj): r.partial for r in mx.block_pair_traces(a4, 2).collect()}
     assert partial == {(0, 0): 57, (0, 1): 261, (1, 0): 261, (1, 1): 737}
     assert sum(r.partial for r in mx.block_pair_traces(a4, 3).collect()) == 1316
+    for block in (1, 2, 3, 4):
+        assert mx.block_trace_of_square(mx.to_blocks(a4, block)).first().trace == 1316
 
 
 @pytest.mark.parametrize("block", [1, 2, 3, 4, 5])
@@ -54,6 +56,7 @@ SQL_CASES = [
     (matrix.matrix_block_round_trip, matrix.MATRIX_BLOCK_ROUND_TRIP_SQL),
     (matrix.matrix_cell_check, matrix.MATRIX_CELL_CHECK_SQL),
     (matrix.matrix_product_blocks, matrix.matrix_product_blocks_sql()),
+    (matrix.block_trace_of_square, matrix.block_trace_of_square_sql()),
 ]
 
 
@@ -75,6 +78,7 @@ def test_uneven_blocks_match_sql(spark, folder, block):
     assert_same(matrix.matrix_to_blocks(spark, folder, block), con, matrix.matrix_to_blocks_sql(block))
     assert_same(matrix.matrix_product_blocks(spark, folder, block), con, matrix.matrix_product_blocks_sql(block))
     assert_same(matrix.matrix_block_round_trip(spark, folder, block), con, matrix.MATRIX_BLOCK_ROUND_TRIP_SQL)
+    assert_same(matrix.block_trace_of_square(spark, folder, block), con, matrix.block_trace_of_square_sql(block))
 
 
 def test_partials_sum_to_trace_of_square(spark, folder):
