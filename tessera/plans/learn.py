@@ -541,17 +541,22 @@ def local_sgd_learning_curve(spark: SparkSession, folder: str, total_rounds: int
 
 
 def train_click_model(spark: SparkSession, folder: str, rounds: int = 3, chunk_size: int = 30000,
-                      out_dir: str | None = None) -> DataFrame:
+                      unseen_scale: float = 1e6, out_dir: str | None = None) -> DataFrame:
     """Train a linear click model on files 0-21 and report its held-out error on file 22.
 
-    Chunked AdaGrad with model averaging (see ``train_averaged``). Writes the model to
-    ``<out>/weights`` and ``<out>/heldout`` with the model's and the majority label's error.
+    Chunked AdaGrad with model averaging (see ``train_averaged``). A feature without a row
+    weighs 1.0, so a feature never seen in training would vote for a click with full weight.
+    Since a prediction is only the sign of the margin, the learned weights are multiplied by
+    ``unseen_scale``: the model is unchanged where training saw the features, and unseen ones
+    shrink to a relative weight of ``1 / unseen_scale``. Writes the model to ``<out>/weights``
+    and ``<out>/heldout`` with the model's and the majority label's held-out error.
     """
     out = out_dir or job_dir(spark, "click-model")
     ex = _examples(spark, folder)
     train = _training(ex)
     weights = lr_ops.train_averaged(train, rounds=rounds, chunk_size=chunk_size)
-    weights.write.mode("overwrite").parquet(f"{out}/weights")
+    weights.select("feature", (F.col("weight") * F.lit(unseen_scale)).alias("weight")) \
+        .write.mode("overwrite").parquet(f"{out}/weights")
     model = spark.read.parquet(f"{out}/weights")
     clicks = train.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     majority = 1 if clicks[0] * 2 > clicks[1] else -1

@@ -171,8 +171,9 @@ def test_learning_curve_log(spark, folder, tmp_out):
                                                        if r.kind == "full")
 
 
-def test_click_model_beats_majority(spark, tmp_out):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_click_model_beats_majority(spark, tmp_out, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     model = learn.train_click_model(spark, folder, out_dir=tmp_out)
     assert model.where(F.isnan("weight") | F.col("weight").isin(float("inf"), float("-inf"))).count() == 0
     report = spark.read.parquet(os.path.join(tmp_out, "heldout")).first()
