@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.iterative import StepStore
-from tessera.session import materialize
+from tessera.session import discard, materialize, materialize_at
 
 
 def prepare(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -109,12 +109,17 @@ def steps(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15
         if saved is not None and 0 < saved <= iterations:
             start, ranks = saved, store.load(saved)
     yield start, ranks, message_edges
+    spark = edges.sparkSession
+    previous_cut = None
     for s in range(start + 1, max(iterations, 0) + 1):
         ranks = step(message_edges, ranks, reset, history, hot)
         if store is not None and (s % save_every == 0 or s == iterations):
             ranks = store.save(ranks, s)
         elif s % cut_every == 0 or s == iterations:
-            ranks = materialize(ranks, "ranks")
+            ranks, path = materialize_at(ranks, "ranks")
+            if previous_cut is not None:
+                discard(spark, previous_cut)
+            previous_cut = path
         yield s, ranks, message_edges
 
 

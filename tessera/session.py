@@ -80,10 +80,21 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 
     One job, and the result's plan is a plain scan: lineage is cut without computing twice.
     """
+    return materialize_at(df, name)[0]
+
+
+def materialize_at(df: DataFrame, name: str = "table") -> tuple[DataFrame, str]:
+    """Like :func:`materialize`, also returning the folder written, for :func:`discard`."""
     spark = df.sparkSession
     path = job_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote with :func:`materialize_at` once nothing reads it any more."""
+    fs, jpath = _hadoop_path(spark, path)
+    fs.delete(jpath, True)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -126,7 +137,8 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Zips the package once per session into the work folder and adds it with ``addPyFile``.
+    Zips the package once per session, copies the archive into the shared work folder and adds
+    it with ``addPyFile``, so executors fetch it from there.
     """
     sc = spark.sparkContext
     if getattr(sc, "_tessera_shipped", False):
@@ -139,5 +151,8 @@ def ship_package(spark: SparkSession) -> None:
                 if fname.endswith((".py", ".sql")):
                     full = os.path.join(root, fname)
                     zf.write(full, os.path.relpath(full, os.path.dirname(_PACKAGE_DIR)))
-    sc.addPyFile(archive)
+    shared = f"{job_dir(spark, 'package')}/tessera.zip"
+    fs, target = _hadoop_path(spark, shared)
+    fs.copyFromLocalFile(sc._jvm.org.apache.hadoop.fs.Path("file://" + archive), target)
+    sc.addPyFile(shared)
     sc._tessera_shipped = True
