@@ -92,6 +92,16 @@ def degrees(edges: DataFrame) -> DataFrame:
                                   F.sum("i").cast("bigint").alias("in_degree"))
 
 
+def out_degrees(edges: DataFrame) -> DataFrame:
+    """``(id, out_degree)`` of the vertices with outgoing edges (others have no row)."""
+    return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_degree"))
+
+
+def map_vertices(vertices: DataFrame, **columns: Column) -> DataFrame:
+    """Derive vertex attributes, e.g. ``map_vertices(v, n_words=F.size("words"))``."""
+    return vertices.withColumns(columns)
+
+
 def endpoint_ids(edges: DataFrame) -> DataFrame:
     """Distinct ids seen as a source or destination."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

@@ -33,6 +33,13 @@ def example_rejects(examples: DataFrame, num_features: int = NUM_FEATURES) -> Da
     return examples.select("file_no", "rec_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def split_examples(examples: DataFrame, shards: Sequence[Sequence[int]] = SHARD_FILES,
+                   test_file: int = TEST_FILE) -> tuple[DataFrame, DataFrame]:
+    """``(train, test)``: examples of the shard files with their ``shard``, and those of the test file."""
+    train = examples.withColumn("shard", shard_of(F.col("file_no"), shards)).where(F.col("shard").isNotNull())
+    return train, examples.where(F.col("file_no") == test_file)
+
+
 def shard_positions(examples: DataFrame, shards: Sequence[Sequence[int]] = SHARD_FILES,
                     num_features: int = NUM_FEATURES) -> DataFrame:
     """Valid training examples with ``shard``, ``pos`` (from 0, by ``(file_no, rec_no)``) and ``shard_size``.
@@ -142,13 +149,18 @@ def step_updates(batch: DataFrame, base: DataFrame | None, changes: DataFrame |
     return contrib.groupBy(*keys, "feature").agg(F.sum("c").alias("delta"), F.first("margin").alias("margin"))
 
 
+def sum_updates(updates: DataFrame) -> DataFrame:
+    """Sum sparse updates ``(feature, delta)`` by feature."""
+    return updates.groupBy("feature").agg(F.sum("delta").alias("delta"))
+
+
 def apply_deltas(deltas: DataFrame, base: DataFrame | None, changes: DataFrame | None,
                  weights: DataFrame | None = None) -> DataFrame:
     """New ``changes``: touched features get their current weight plus the summed delta.
 
     ``weights`` may carry the current weights of the touched features already looked up.
     """
-    summed = deltas.groupBy("feature").agg(F.sum("delta").alias("delta"))
+    summed = sum_updates(deltas)
     if weights is None:
         weights = current_weights(summed, base, changes)
     touched = (weights.select("feature", "weight").join(summed, "feature")

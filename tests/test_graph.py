@@ -38,6 +38,15 @@ def test_worked_graph(spark, worked):
     assert top.id == 4
 
 
+def test_out_degrees_and_mapped_attributes(spark, worked):
+    from tessera.operators.graph import map_vertices, out_degrees
+    vl, el = worked
+    deg = {r.id: r.out_degree for r in out_degrees(valid_edges(parse_edge_lines(el))).collect()}
+    assert deg == {1: 2, 2: 2, 3: 2, 4: 2}
+    attrs = map_vertices(vertex_attributes(parse_vertex_lines(vl)), n_words_twice=F.col("n_words") * 2)
+    assert {r.id: r.n_words_twice for r in attrs.collect()} == {1: 6, 2: 2, 3: 4, 4: 8, 5: 4, 6: 2}
+
+
 def test_worked_pagerank(spark, worked):
     _vl, el = worked
     edges = valid_edges(parse_edge_lines(el))

@@ -64,6 +64,15 @@ def test_worked_error_rate(spark, positions):
     assert L.predictions(L.margins(empty, ["k"], None)).first().is_error
 
 
+def test_split_examples(spark, small_folder):
+    ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
+    train, test = L.split_examples(ex)
+    assert train.where("file_no > 21").count() == 0 and test.where("file_no <> 22").count() == 0
+    assert train.count() + test.count() == ex.count()
+    assert {r.shard for r in train.where("file_no IN (4, 5, 21)").select("shard", "file_no").distinct().collect()} \
+        == {0, 1, 4}
+
+
 def test_schedule():
     assert L.schedule(31, 10, 5, 15) == [(10, "small"), (15, "full"), (20, "small"), (25, "small"), (30, "full")]
 

@@ -28,6 +28,7 @@ def test_worked_traces(a4):
     assert sum(r.partial for r in mx.block_pair_traces(a4, 3).collect()) == 1316
     for block in (1, 2, 3, 4):
         assert mx.block_trace_of_square(mx.to_blocks(a4, block)).first().trace == 1316
+        assert mx.trace_blocks(mx.to_blocks(a4, block)).first().trace == 34
 
 
 @pytest.mark.parametrize("block", [1, 2, 3, 4, 5])
