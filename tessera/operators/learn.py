@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.learn import (LEARNING_RATE, NUM_FEATURES, SHARD_FILES, TEST_FILE, gradient_scale,
-                                     is_usable, is_valid, reject_reason, shard_of)
+                                     is_valid, reject_reason, shard_of)
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import global_rank
-from tessera.session import checkpoint, materialize
+from tessera.session import materialize
 
 WEIGHTS_SCHEMA = "feature bigint, weight double"
 
@@ -361,7 +361,7 @@ def train_sync(positions: DataFrame, steps: int, batch: int = 1, lr: float = LEA
                          block_steps, max_block_examples)
 
 
-def test_positions(examples: DataFrame, test_file: int = TEST_FILE, num_features: int = NUM_FEATURES) -> DataFrame:
+def heldout_positions(examples: DataFrame, test_file: int = TEST_FILE, num_features: int = NUM_FEATURES) -> DataFrame:
     """Valid rows of the test file with ``pos`` by ``rec_no`` (from 0)."""
     test = valid_examples(examples.where(F.col("file_no") == test_file), num_features)
     return global_rank(test, [F.col("rec_no").asc()], rank_col="pos").withColumn("pos", F.col("pos") - 1)

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.learn import (LEARNING_RATE, NUM_FEATURES, TEST_FILE, is_usable, is_valid,
-                                     reject_reason, sigmoid)
+from tessera.functions.learn import LEARNING_RATE, NUM_FEATURES, TEST_FILE, is_usable, is_valid, sigmoid
 from tessera.operators import learn as lr_ops
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import small_rank
-from tessera.session import checkpoint, job_dir, materialize, read_marker, write_marker
+from tessera.session import job_dir, materialize, read_marker, write_marker
 from tessera.sources.tables import click_examples, model_weights
 
 TRAIN_FILES = tuple(range(0, 22))
@@ -450,7 +449,7 @@ def sgd_step_upsert(spark: SparkSession, folder: str, step: int = 0, batch: int
 def _evaluator(spark: SparkSession, folder: str, total: int, start: int, small_every: int, small_n: int,
                full_every: int, full_n: int):
     """Scheduled held-out evaluations over one running, wrapping window of the test file."""
-    test = materialize(lr_ops.test_positions(_examples(spark, folder)), "test")
+    test = materialize(lr_ops.heldout_positions(_examples(spark, folder)), "test")
     m = test.count()
     points = dict(lr_ops.schedule(total, start, small_every, full_every))
     rows: list[DataFrame] = []
