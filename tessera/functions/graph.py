@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits; values that overflow 64 bits are rejected by try_cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Whitespace as in Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
@@ -14,6 +14,9 @@ WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 def split_dropping_trailing(text: Column, sep_regex: str, trailing_regex: str) -> Column:
     """Split at ``sep_regex`` and drop trailing empty fields, as Java's ``String.split`` does.
 
+    ``trailing_regex`` must anchor with ``\z`` (the very end): ``$`` also matches before a
+    final line break.
+
     The empty string gives one empty field; a string made only of separators gives none.
     """
     stripped = F.regexp_replace(text, trailing_regex, "")
@@ -24,12 +27,12 @@ def split_dropping_trailing(text: Column, sep_regex: str, trailing_regex: str) -
 
 def single_space_fields(text: Column) -> Column:
     """Fields of a line split at every single space, trailing empty fields dropped."""
-    return split_dropping_trailing(text, " ", " +$")
+    return split_dropping_trailing(text, " ", r" +\z")
 
 
 def whitespace_fields(text: Column) -> Column:
     """Fields of a line split at runs of whitespace, trailing empty fields dropped."""
-    return split_dropping_trailing(text, WHITESPACE_RUN, WHITESPACE_RUN + "$")
+    return split_dropping_trailing(text, WHITESPACE_RUN, WHITESPACE_RUN + r"\z")
 
 
 def word_list(field: Column) -> Column:
@@ -37,7 +40,7 @@ def word_list(field: Column) -> Column:
 
     ``','`` has no words, ``'a,,b'`` three, ``'a,b,,'`` two and an empty field one empty word.
     """
-    return split_dropping_trailing(field, ",", ",+$")
+    return split_dropping_trailing(field, ",", r",+\z")
 
 
 def parse_long(field: Column) -> Column:

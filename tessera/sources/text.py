@@ -28,7 +28,7 @@ def write_groups(groups: DataFrame, path: str, ranked: bool = False) -> None:
 
 def read_groups(spark: SparkSession, path: str) -> DataFrame:
     """Read group lines back as ``(signature, n_words, words)``; a trailing tab is accepted."""
-    words = F.split(F.regexp_replace(F.col("value"), r"^[ \t]+|[ \t]+$", ""), "\t")
+    words = F.split(F.regexp_replace(F.col("value"), r"\A[ \t]+|[ \t]+\z", ""), "\t")
     return (spark.read.text(path)
             .where(F.col("value") != "")
             .select(words.alias("words"))
