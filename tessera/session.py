@@ -104,6 +104,14 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    fs, jpath = _hadoop_path(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     fs, jpath = _hadoop_path(spark, path)

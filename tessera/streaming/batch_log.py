@@ -3,8 +3,12 @@
 Rows delivered twice are dropped by a checkpointed streaming ``dropDuplicates`` on the delivery
 key. Each micro-batch's partial result is written to ``<sink>/batch=<id>``, replacing whatever a
 failed attempt of the same batch left, so a replayed batch (same id, same rows) is written once.
-The final result aggregates the log; it can be compacted by rewriting it, since every partial is
-additive.
+The final result aggregates the log.
+
+Compaction folds the partials of committed batches (never replayed) into
+``<sink>/compacted-<id>`` and then records ``<id>`` in ``<sink>/COMPACTED``; readers use the
+compacted folder plus the batches after it, so a stop at any point leaves a consistent log. The
+folded batch folders are deleted afterwards.
 """
 
 from __future__ import annotations
@@ -13,7 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import job_dir, path_exists
+from pyspark.sql import functions as F
+
+from tessera.session import discard, job_dir, read_marker, subfolders, write_marker
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -25,11 +31,57 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the micro-batch folders in the log, ascending."""
+    return sorted(int(name.split("=", 1)[1]) for name in subfolders(spark, root) if name.startswith("batch="))
+
+
+def _compacted(spark: SparkSession, root: str) -> int | None:
+    text = read_marker(spark, f"{root.rstrip('/')}/COMPACTED")
+    return int(text.strip()) if text else None
+
+
+def _log_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
+    done = _compacted(spark, root)
+    paths = [f"{root.rstrip('/')}/compacted-{done:012d}"] if done is not None else []
+    for b in batch_ids(spark, root):
+        if (done is None or b > done) and (upto is None or b <= upto):
+            paths.append(batch_path(root, b))
+    return paths
+
+
+def _columns(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(",")]
+
+
 def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All partials written so far (empty when nothing was written)."""
-    if not path_exists(spark, root):
+    paths = _log_paths(spark, root)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*[c.split()[0] for c in schema.split(",")])
+    return spark.read.schema(schema).parquet(*paths).select(*_columns(schema))
+
+
+def compact(spark: SparkSession, root: str, schema: str, upto: int, keys: list[str] | None = None,
+            sums: list[str] | None = None) -> None:
+    """Fold the partials of batches up to ``upto`` (all committed) into one compacted folder.
+
+    With ``keys``, partials are summed per key over the ``sums`` columns; without, rows are
+    only rewritten into fewer files.
+    """
+    before = _compacted(spark, root)
+    paths = _log_paths(spark, root, upto)
+    if not paths or (before is not None and len(paths) == 1):
+        return
+    parts = spark.read.schema(schema).parquet(*paths).select(*_columns(schema))
+    if keys:
+        parts = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums or []])
+    target = f"{root.rstrip('/')}/compacted-{upto:012d}"
+    parts.write.mode("overwrite").parquet(target)
+    write_marker(spark, f"{root.rstrip('/')}/COMPACTED", str(upto))
+    for path in paths:
+        if path != target:
+            discard(spark, path)
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -49,9 +101,11 @@ MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateSt
 
 
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                        name: str) -> None:
+                        name: str) -> int | None:
     """Process everything available now, in micro-batches, then stop. Restartable from ``checkpoint``.
 
+    Returns the id of the last committed micro-batch of this run, or None when none ran.
+
     The de-duplication state grows with the number of distinct keys, so a session still on the
     default in-memory state store is switched to RocksDB, which keeps state on local disk.
     """
@@ -61,6 +115,8 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
     query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
              .foreachBatch(process).trigger(availableNow=True).start())
     query.awaitTermination()
+    progress = query.lastProgress
+    return int(progress["batchId"]) if progress else None
 
 
 def job_paths(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:

@@ -16,7 +16,16 @@ from tessera.operators.anagrams import spelling_counts
 from tessera.operators.graph import degrees, parse_edge_lines, valid_edges
 from tessera.sources.records import decode_records, frame_rejects, valid_frames
 from tessera.sources.tables import model_weights
-from tessera.streaming.batch_log import job_paths, read_log, run_until_caught_up, table_stream, write_batch
+from tessera.streaming.batch_log import (batch_ids, compact, job_paths, read_log, run_until_caught_up, table_stream,
+                                        write_batch)
+
+# Compact a partial log once it holds this many micro-batch folders.
+COMPACT_AFTER = 16
+
+
+def _maybe_compact(spark: SparkSession, log: str, schema: str, last: int | None, keys=None, sums=None) -> None:
+    if last is not None and len(batch_ids(spark, log)) >= COMPACT_AFTER:
+        compact(spark, log, schema, last, keys, sums)
 
 
 def stream_anagram_counts(spark: SparkSession, folder: str, state_dir: str | None = None,
@@ -31,8 +40,10 @@ def stream_anagram_counts(spark: SparkSession, folder: str, state_dir: str | Non
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(spelling_counts(batch), log, batch_id)
 
-    run_until_caught_up(lines, process, checkpoint, "stream_anagram_counts")
-    parts = read_log(spark, log, "token string, n bigint, signature string")
+    last = run_until_caught_up(lines, process, checkpoint, "stream_anagram_counts")
+    schema = "token string, n bigint, signature string"
+    _maybe_compact(spark, log, schema, last, ["signature", "token"], ["n"])
+    parts = read_log(spark, log, schema)
     spellings = parts.groupBy("signature", "token").agg(F.sum("n").alias("n"))
     return spellings.groupBy("signature").agg(F.sum("n").cast("bigint").alias("n_words"),
                                                F.count("*").alias("n_spellings"))
@@ -55,8 +66,10 @@ def stream_out_degrees(spark: SparkSession, folder: str, state_dir: str | None =
         write_batch(degrees(valid_edges(parsed)), log, batch_id)
         parsed.unpersist()
 
-    run_until_caught_up(lines, process, checkpoint, "stream_out_degrees")
-    parts = read_log(spark, log, "id bigint, out_degree bigint, in_degree bigint")
+    last = run_until_caught_up(lines, process, checkpoint, "stream_out_degrees")
+    schema = "id bigint, out_degree bigint, in_degree bigint"
+    _maybe_compact(spark, log, schema, last, ["id"], ["out_degree", "in_degree"])
+    parts = read_log(spark, log, schema)
     return parts.groupBy("id").agg(F.sum("out_degree").cast("bigint").alias("out_degree"),
                                    F.sum("in_degree").cast("bigint").alias("in_degree"))
 
@@ -78,8 +91,10 @@ def stream_heldout_error(spark: SparkSession, folder: str, state_dir: str | None
         write_batch(scored.groupBy("file_no").agg(F.count("*").alias("n"), F.count_if("is_error").alias("n_errors")),
                     log, batch_id)
 
-    run_until_caught_up(examples, process, checkpoint, "stream_heldout_error")
-    parts = read_log(spark, log, "file_no int, n bigint, n_errors bigint")
+    last = run_until_caught_up(examples, process, checkpoint, "stream_heldout_error")
+    schema = "file_no int, n bigint, n_errors bigint"
+    _maybe_compact(spark, log, schema, last, ["file_no"], ["n", "n_errors"])
+    parts = read_log(spark, log, schema)
     totals = parts.groupBy("file_no").agg(F.sum("n").cast("bigint").alias("n"),
                                           F.sum("n_errors").cast("bigint").alias("n_errors"))
     return totals.withColumn("error_pct", 100.0 * F.col("n_errors") / F.col("n"))
@@ -102,9 +117,10 @@ def stream_record_ingest(spark: SparkSession, folder: str, state_dir: str | None
         write_batch(valid_frames(decoded), log, batch_id)
         decoded.unpersist()
 
-    run_until_caught_up(files, process, checkpoint, "stream_record_ingest")
-    return read_log(spark, log, "path string, file_no int, rec_no bigint, label bigint, "
-                                "index array<bigint>, value array<float>")
+    last = run_until_caught_up(files, process, checkpoint, "stream_record_ingest")
+    schema = "path string, file_no int, rec_no bigint, label bigint, index array<bigint>, value array<float>"
+    _maybe_compact(spark, log, schema, last)
+    return read_log(spark, log, schema)
 
 
 # Final results stated in SQL over the whole tables, for tests (each key is delivered once there).

@@ -71,3 +71,24 @@ def test_record_ingest_once_per_path(spark, small_folder, tmp_out):
     again = spark_rows(jobs.stream_record_ingest(spark, landing, state_dir=state))
     want = spark_rows(records.record_file_ingest(spark, small_folder, out_dir=os.path.join(tmp_out, "batch")))
     assert first == want and again == want
+
+
+def test_compaction_keeps_results_exact(spark, small_folder, tmp_out):
+    from tessera.streaming import batch_log
+    landing = os.path.join(tmp_out, "landing")
+    split_table(os.path.join(small_folder, "edge_lines.parquet"), landing, 5)
+    state = os.path.join(tmp_out, "s")
+    before = spark_rows(jobs.stream_out_degrees(spark, landing, state_dir=state))
+    log = os.path.join(state, "log")
+    schema = "id bigint, out_degree bigint, in_degree bigint"
+    batch_log.compact(spark, log, schema, upto=3, keys=["id"], sums=["out_degree", "in_degree"])
+    assert batch_log.batch_ids(spark, log) == [4, 5]
+    from pyspark.sql import functions as F
+    after = batch_log.read_log(spark, log, schema).groupBy("id").agg(
+        F.sum("out_degree").cast("bigint").alias("out_degree"), F.sum("in_degree").cast("bigint").alias("in_degree"))
+    assert spark_rows(after) == before
+    # more arrivals after compaction still count exactly once
+    table = pq.read_table(os.path.join(small_folder, "edge_lines.parquet"))
+    pq.write_table(table.slice(0, 30), os.path.join(landing, "late.parquet"))
+    again = spark_rows(jobs.stream_out_degrees(spark, landing, state_dir=state))
+    assert again == before
