@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tessera.session import discard, job_dir, read_marker, subfolders, write_marker
+from tessera.session import discard, job_dir, path_exists, read_marker, subfolders, write_marker
 
 
 def batch_path(root: str, batch_id: int) -> str:
