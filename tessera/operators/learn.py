@@ -116,15 +116,25 @@ def margins(examples: DataFrame, keys: Sequence[str], base: DataFrame | None,
     """``(*keys, label, margin, n_features, n_unknown)``: sparse dot products with the weights.
 
     Every example gets a row; an empty one has margin 0. ``n_unknown`` counts positions whose
-    feature has no row in ``base``.
+    feature has no row in ``base``. Feature positions join the weight tables directly, so the
+    examples are read once; hot features are left to the runtime broadcast or skew split.
     """
     feats = explode_features(examples, keys, outer=True)
-    weights = current_weights(feats, base, changes)
-    joined = feats.join(weights, "feature", "left")
-    return (joined.groupBy(*keys, "label")
-            .agg(F.coalesce(F.sum(F.col("weight") * F.col("x")), F.lit(0.0)).alias("margin"),
+    cols = [F.lit(1.0)]
+    if changes is not None:
+        feats = feats.join(changes.select("feature", F.col("weight").alias("_changed")), "feature", "left")
+        cols.insert(0, F.col("_changed"))
+    if base is not None:
+        feats = feats.join(base.select("feature", F.col("weight").cast("double").alias("_base")), "feature", "left")
+        cols.insert(len(cols) - 1, F.col("_base"))
+        unknown = F.col("feature").isNotNull() & F.col("_base").isNull()
+    else:
+        unknown = F.col("feature").isNotNull()
+    weight = F.when(F.col("feature").isNotNull(), F.coalesce(*cols))
+    return (feats.groupBy(*keys, "label")
+            .agg(F.coalesce(F.sum(weight * F.col("x")), F.lit(0.0)).alias("margin"),
                  F.count("feature").alias("n_features"),
-                 F.count_if(F.col("feature").isNotNull() & ~F.col("in_base")).alias("n_unknown")))
+                 F.count_if(unknown).alias("n_unknown")))
 
 
 def predictions(scored: DataFrame) -> DataFrame:
