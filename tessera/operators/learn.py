@@ -311,7 +311,7 @@ def _train_rounds(positions: DataFrame, first: int, count: int, batch: int, loca
         if saved is not None and first < saved <= first + count:
             start, changes = saved, store.load(saved)
     end = first + count
-    per_round = 5 * batch * local_steps
+    per_round = len(SHARD_FILES) * batch * local_steps
     draws_per_round = batch if local_steps == 1 else local_steps
     drawn = materialize(batches(positions, start, end - start, draws_per_round), "batches") if end > start else None
     boundaries = {end}
