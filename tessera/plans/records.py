@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import job_dir, materialize
 from tessera.sources.records import decode_records, file_report, frame_rejects, valid_frames
@@ -28,3 +29,13 @@ def record_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     report = file_report(decode_records(record_files(spark, folder)))
     return report.select("path", "file_no", "n_frames", "n_valid", "n_bad_checksum", "n_no_label",
                          "n_bad_label", "n_length_mismatch", "cut")
+
+
+def record_file_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per complete frame of every record file: ``(path, file_no, rec_no, status)``.
+
+    ``status`` is ``valid``, ``bad_checksum`` or ``no_label``; it lets a bad upload be traced to
+    the exact frames, and the per-file validation counts are its group totals.
+    """
+    decoded = decode_records(record_files(spark, folder))
+    return decoded.where(F.col("status") != "eof").select("path", "file_no", "rec_no", "status")

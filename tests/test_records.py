@@ -124,3 +124,12 @@ def test_binary_file_reader(spark, tmp_out, name):
         fh.write(frame(example([-1], [1, 2], [0.5, 0.25])))
     rows = read_record_files(spark, path).collect()
     assert [(r.file_no, r.label, list(r["index"])) for r in rows] == [(4, -1, [1, 2])]
+
+
+def test_frames_total_to_validation_counts(spark, folder):
+    frames = records.record_file_frames(spark, folder)
+    totals = {(r.path, r.status): r["count"] for r in frames.groupBy("path", "status").count().collect()}
+    for r in records.record_file_validation(spark, folder).collect():
+        assert totals.get((r.path, "valid"), 0) == r.n_valid
+        assert totals.get((r.path, "bad_checksum"), 0) == r.n_bad_checksum
+        assert totals.get((r.path, "no_label"), 0) == r.n_no_label
