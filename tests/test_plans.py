@@ -25,3 +25,16 @@ def test_scan_reads_only_needed_columns(spark, small_folder):
     assert "ReadSchema: struct<file_name:string,value:string>" in p
     p = plan(learn.model_error_rate(spark, small_folder))
     assert "PushedFilters: [IsNotNull(file_no), EqualTo(file_no,22)]" in p
+
+
+def test_tokens_are_counted_before_the_shuffle(spark, small_folder):
+    # a frequent word must be pre-summed inside each task: a partial aggregate sits below the exchange
+    p = plan(text.anagram_group_size_histogram(spark, small_folder))
+    lines = p.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(token" in line)
+    assert any("HashAggregate" in line and "partial_count" in line for line in lines[exchange:])
+
+
+def test_mirror_pairs_need_no_join(spark, small_folder):
+    p = plan(matrix.trace_of_square(spark, small_folder))
+    assert "Join" not in p
