@@ -39,10 +39,11 @@ def prepare(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame | No
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_deg = edges.groupBy("src").agg(F.count("*").alias("out_degree")).persist(StorageLevel.MEMORY_AND_DISK)
-    n_edges = out_deg.agg(F.sum("out_degree")).first()[0] or 0
-    per_salt = max(1000, n_edges // (2 * parts))
-    hot_rows = [(int(r.src), min(parts, -(-int(r.out_degree) // per_salt)))
-                for r in out_deg.where(F.col("out_degree") > per_salt).collect()]
+    total, largest = out_deg.agg(F.sum("out_degree"), F.max("out_degree")).first()
+    per_salt = max(1000, (total or 0) // (2 * parts))
+    hot_rows = [] if not largest or largest <= per_salt else [
+        (int(r.src), min(parts, -(-int(r.out_degree) // per_salt)))
+        for r in out_deg.where(F.col("out_degree") > per_salt).collect()]
     hot = spark.createDataFrame(hot_rows, "id bigint, n_salt int") if hot_rows else None
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("mult"))
     weighted = (pairs.join(out_deg, "src")
