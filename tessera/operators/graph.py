@@ -119,8 +119,13 @@ def build_graph(vertex_lines: DataFrame, edge_lines: DataFrame) -> Graph:
 
 def vertex_table(vertex_lines: DataFrame, edge_lines: DataFrame) -> DataFrame:
     """``(id, words, n_words, n_lines, out_degree, in_degree)`` for every vertex."""
-    attrs = vertex_attributes(parse_vertex_lines(vertex_lines))
-    deg = degrees(valid_edges(parse_edge_lines(edge_lines)))
+    return vertex_table_parsed(parse_vertex_lines(vertex_lines), parse_edge_lines(edge_lines))
+
+
+def vertex_table_parsed(parsed_vertices: DataFrame, parsed_edges: DataFrame) -> DataFrame:
+    """:func:`vertex_table` from lines already parsed (so a job parses each file once)."""
+    attrs = vertex_attributes(parsed_vertices)
+    deg = degrees(valid_edges(parsed_edges))
     return (attrs.join(deg, "id", "full")
             .select("id", "words", "n_words",
                     F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),

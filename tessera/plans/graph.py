@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import pagerank as pr
 from tessera.operators.graph import (aggregate_messages, degrees, endpoint_ids, parse_edge_lines,
                                      parse_vertex_lines, triplets, valid_edges, vertex_attributes,
-                                     vertex_table, word_counts)
+                                     vertex_table, vertex_table_parsed, word_counts)
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import small_rank
 from tessera.session import job_dir
@@ -267,7 +267,7 @@ def graph_edge_stats(spark: SparkSession, folder: str) -> DataFrame:
     """
     pv, pe = _graph_parts(spark, folder)
     edges = valid_edges(pe)
-    table = vertex_table(vertex_lines(spark, folder), edge_lines(spark, folder))
+    table = vertex_table_parsed(pv, pe)
     cols = ["n_vertices", "n_edges", "n_distinct_pairs", "n_self_loops", "n_reciprocal_pairs",
             "n_no_out", "n_no_in", "n_isolated", "n_missing"]
 
@@ -323,7 +323,7 @@ def top_out_degree_vertex(spark: SparkSession, folder: str, out_dir: str | None
     out = out_dir or job_dir(spark, "top-out-degree")
     pv, pe = _graph_parts(spark, folder)
     write_line_rejects(pv, pe, f"{out}/rejects")
-    table = vertex_table(vertex_lines(spark, folder), edge_lines(spark, folder))
+    table = vertex_table_parsed(pv, pe)
     return table.orderBy(*_top_order("out_degree")).limit(1).select("id", "out_degree", "n_words")
 
 
