@@ -168,3 +168,17 @@ def test_degree_laws(spark, folder):
         assert d.agg(F.sum(F.col("degree") * F.col("n_vertices"))).first()[0] == stats.n_edges
     top = graph.top_degree_vertices(spark, folder).where("direction = 'out' AND rank = 1").first()
     assert top.id == graph.top_out_degree_vertex(spark, folder).first().id
+
+
+def test_neighbor_average_report_and_quarantine(spark, folder, tmp_out):
+    averages = {r.id: r.avg_words for r in graph.in_neighbor_word_average(spark, folder, out_dir=tmp_out).collect()}
+    lines = [r.value for r in spark.read.text(os.path.join(tmp_out, "report")).collect()]
+    assert len(lines) == len(averages)
+    for line in lines[:50]:
+        head, tail = line.split(" has an average of ")
+        vertex = int(head.removeprefix("Vertex "))
+        assert tail.endswith(" words in its neighborhood")
+        assert float(tail.removesuffix(" words in its neighborhood")) == averages[vertex]
+    rejects = spark.read.parquet(os.path.join(tmp_out, "rejects"))
+    assert set(rejects.columns) == {"file", "line_no", "value", "reason"}
+    assert rejects.count() == graph.graph_line_rejects(spark, folder).count()
