@@ -191,6 +191,6 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = rows.join(classes.withColumnRenamed("node", "bag"), "bag", "left").withColumn("class", F.coalesce("component", "bag"))
     named = checkpoint(named.select("id", "_key", "chars", "class", F.monotonically_increasing_id().alias("row")))
     stays = F.min(F.struct((-F.col("chars")).alias("chars"), "id", "row"))
-    groups = named.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"), stays.alias("stays"))
+    groups = checkpoint(named.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"), stays.alias("stays")))
     return named.join(groups, "class").select(F.col("id").alias(id_col), "class_id", "class_size",
                                               (F.col("row") == F.col("stays.row")).alias("kept"), "_key")

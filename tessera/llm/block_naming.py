@@ -87,9 +87,10 @@ def name_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         longest = (longest + 1) // 2
 
     rows = rows.withColumn("_name", F.when(F.col("_n") > 0, F.col("_names")[0]).otherwise(F.lit(0))).drop("_names")
-    groups = rows.groupBy("_n", "_name").agg(
+    # Written out, so that the join below reads both sides from a shuffle and can split a large group.
+    groups = checkpoint(rows.groupBy("_n", "_name").agg(
         F.min(F.struct((-F.col("_chars")).alias("c"), F.col(id_col).alias("id"), F.col("_row").alias("row"))).alias("_keep"),
-        F.count("*").alias("group_size"))
+        F.count("*").alias("group_size")))
     return rows.join(groups, ["_n", "_name"]).select(
         id_col, F.col("_keep.id").alias("keep_id"), "group_size", (F.col("_keep.row") == F.col("_row")).alias("kept"),
         "text_sha256", "_key")

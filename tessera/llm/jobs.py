@@ -13,6 +13,7 @@ from tessera.llm.mixing import mix_sources
 from tessera.llm.packing import pack_documents
 from tessera.llm.pairwise_quality import rank_quality
 from tessera.llm.pii import find_personal_data
+from tessera.llm.repeated_text import remove_repeats
 from tessera.llm.url_templates import judge_urls
 from tessera.sources.tables import read_table
 
@@ -26,6 +27,11 @@ def fold(folds: int, id_col: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when repeated passages of 200 bytes or more are removed."""
+    return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document."""
     return find_personal_data(read_table(spark, folder, "documents"))

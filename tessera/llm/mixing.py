@@ -61,9 +61,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shard = F.pmod(F.xxhash64("_key", F.lit(seed)), F.ceil(F.col("n_docs") / F.lit(shard_docs)))
     dealt = (rows.withColumn("_s", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
              .join(targets.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_s"), "source_size", "n_docs", "target"), "_s")
-             .withColumn("_shard", shard))
+             .withColumn("_shard", F.concat_ws(":", shard, "_s")))
 
-    whole = Window.partitionBy("_s", "_shard")
+    whole = Window.partitionBy("_shard")  # one column, so that rows are dealt by shard, not by source
     order = whole.orderBy(F.xxhash64("_key", F.lit(seed + 1)), "_key")
     placed = (dealt.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .withColumn("_all", F.sum("size").over(whole)))
