@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -9,6 +10,9 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders written by :func:`materialize` and not yet deleted.
+_intermediate: list[str] = []
+
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
@@ -78,9 +82,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared work folder and read it back.
 
-    One job, and the result's plan is a plain scan: lineage is cut without computing twice.
+    One job, and the result's plan is a plain scan: lineage is cut without computing twice. The
+    folder is deleted when the program ends, or earlier by :func:`discard_intermediate`.
     """
-    return materialize_at(df, name)[0]
+    result, path = materialize_at(df, name)
+    if not _intermediate:
+        atexit.register(discard_intermediate, df.sparkSession)
+    _intermediate.append(path)
+    return result
+
+
+def discard_intermediate(spark: SparkSession) -> None:
+    """Delete all tables that :func:`materialize` wrote in this program; call it once results are saved."""
+    while _intermediate:
+        path = _intermediate.pop()
+        try:
+            discard(spark, path)
+        except Exception:  # the session has ended, and its gateway with it
+            return
 
 
 def materialize_at(df: DataFrame, name: str = "table") -> tuple[DataFrame, str]:
