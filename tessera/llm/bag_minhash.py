@@ -11,9 +11,9 @@ probability equal to their similarity. Points come in order of time, so a proces
 all registers have earlier ones.
 
 Search: registers are grouped into bands, and documents that agree in a band meet in a bucket.
-There each is compared with one leader only, never with all others; those unlike the leader form
-the bucket's next round with a leader of their own, until none is left. Every comparison is checked
-on the texts themselves.
+There each is compared with one leader, not with all others. Those unlike the leader go on to a
+round with four leaders, then sixteen, until each has found one like itself or has led. Every
+comparison is made on the texts themselves.
 """
 
 from __future__ import annotations
@@ -157,6 +157,19 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -
             .select("bag", "leader", "text", "leader_text").mapInArrow(compare, "bag string, leader string, similar boolean"))
 
 
+def with_leaders(members: DataFrame, leaders: int) -> DataFrame:
+    """``bag, bucket, leader``: every member of a bucket of two or more, with each of its leaders.
+
+    Members are dealt by their hash to as many places as there may be leaders; the smallest one of
+    each place leads. Only minima are aggregated, so a large bucket is summed on the map side.
+    """
+    slot = F.pmod(F.xxhash64("bag"), F.lit(leaders))
+    chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min("bag").alias("leader"), F.max("bag").alias("last"))
+    several = chosen.groupBy("bucket").agg(F.min("leader").alias("low"), F.max("last").alias("high")).filter("low <> high")
+    chosen = chosen.join(several.select("bucket"), "bucket").select("bucket", "leader")
+    return checkpoint(members.join(chosen, "bucket").select("bag", "bucket", "leader"))
+
+
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                          shingle_words: int = 5, bands: int = 24, rows_per_band: int = 5) -> DataFrame:
     """``<id_col>, class_id, class_size, kept, _key`` for each row of ``docs``.
@@ -168,24 +181,21 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = checkpoint(sign_documents(docs, id_col, text_col, shingle_words, bands, rows_per_band))
     nodes = rows.groupBy("bag").agg(F.min(F.struct("_key", "bands")).alias("row")).select("bag", "row.*")
-    members = nodes.select("bag", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("bag").alias("leader"), F.max("bag").alias("last")).filter("leader <> last")
-    members = checkpoint(members.join(leaders.select("bucket", "leader"), "bucket"))
+    members = with_leaders(nodes.select("bag", F.explode("bands").alias("bucket")), 1)
 
     wanted = nodes.join(members.select("bag").distinct(), "bag").select("bag", "_key")
     texts = checkpoint(docs.select(row_key(id_col, text_col).alias("_key"), text_of(text_col).alias("text"))
                        .join(wanted, "_key").dropDuplicates(["_key"]).select("bag", "text"))
-    links = None
-    while True:
+    links, leaders = None, 1
+    while links is None or not members.isEmpty():
         pairs = members.filter("bag <> leader").select("bag", "leader").distinct()
         compared = checkpoint(verified(pairs, texts, shingle_words, threshold))
         found = compared.filter("similar").select("bag", "leader")
         links = found if links is None else links.unionByName(found)
-        left = members.join(compared.filter("NOT similar").select("bag", "leader"), ["bag", "leader"]).select("bag", "bucket")
-        leaders = left.groupBy("bucket").agg(F.min("bag").alias("leader"), F.max("bag").alias("last")).filter("leader <> last")
-        members = checkpoint(left.join(leaders.select("bucket", "leader"), "bucket"))
-        if members.isEmpty():
-            break
+        left = (members.join(compared, ["bag", "leader"], "left").groupBy("bag", "bucket")
+                .agg(F.max(F.coalesce("similar", F.lit(True))).alias("done")).filter("NOT done").select("bag", "bucket"))
+        leaders *= 4
+        members = with_leaders(left, leaders)
 
     classes = component_labels(links, "bag", "leader")
     named = rows.join(classes.withColumnRenamed("node", "bag"), "bag", "left").withColumn("class", F.coalesce("component", "bag"))
