@@ -12,7 +12,7 @@ WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
 
 def split_dropping_trailing(text: Column, sep_regex: str, trailing_regex: str) -> Column:
-    """Split at ``sep_regex`` and drop trailing empty fields, as Java's ``String.split`` does.
+    r"""Split at ``sep_regex`` and drop trailing empty fields, as Java's ``String.split`` does.
 
     ``trailing_regex`` must anchor with ``\z`` (the very end): ``$`` also matches before a
     final line break.

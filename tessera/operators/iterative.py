@@ -1,15 +1,15 @@
 """Saved state for iterative jobs: one Parquet table per saved step in a shared folder.
 
-Saving a step writes the table and then a marker naming the step, so a reader never sees a
+A step counts once its table is complete, which its success file shows, so a reader never sees a
 half-written step. Reading the table back cuts the lineage, and a stopped run resumes from the
-latest marked step.
+latest complete step.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import path_exists, read_marker, write_marker
+from tessera.session import path_exists, subfolders
 
 
 class StepStore:
@@ -21,15 +21,14 @@ class StepStore:
         return f"{self.root}/step={step:09d}"
 
     def save(self, df: DataFrame, step: int) -> DataFrame:
-        """Write ``df`` as step ``step``, mark it latest and return the table read back."""
+        """Write ``df`` as step ``step`` and return the table read back."""
         path = self._path(step)
         df.write.mode("overwrite").parquet(path)
-        write_marker(self.spark, f"{self.root}/LATEST", str(step))
         return self.spark.read.parquet(path)
 
     def latest_step(self) -> int | None:
-        text = read_marker(self.spark, f"{self.root}/LATEST")
-        return int(text.strip()) if text else None
+        steps = [int(name.split("=", 1)[1]) for name in subfolders(self.spark, self.root) if name.startswith("step=")]
+        return max((step for step in steps if self.has(step)), default=None)
 
     def load(self, step: int) -> DataFrame:
         return self.spark.read.parquet(self._path(step))

@@ -13,7 +13,7 @@ from tessera.functions.learn import LEARNING_RATE, NUM_FEATURES, TEST_FILE, is_u
 from tessera.operators import learn as lr_ops
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import small_rank
-from tessera.session import job_dir, materialize, read_marker, write_marker
+from tessera.session import job_dir, materialize
 from tessera.sources.tables import click_examples, model_weights
 
 TRAIN_FILES = tuple(range(0, 22))
@@ -409,22 +409,23 @@ def sync_sgd_training(spark: SparkSession, folder: str, steps: int = 10, batch:
 
 def sgd_resume_from_snapshot(spark: SparkSession, folder: str, first_step: int = 10, steps: int = 10,
                              batch: int = 1, out_dir: str | None = None) -> DataFrame:
-    """Continue synchronous training from the saved snapshot at step ``first_step`` for ``steps`` steps.
+    """Continue synchronous training from the saved snapshot up to step ``first_step + steps``.
 
-    The starting step is read from ``<out>/snapshot/STEP`` when present (else ``first_step``).
-    After the run the merged model and the new step number are written to ``<out>/snapshot``.
+    Each snapshot is a whole model saved under its step number in ``<out>/snapshot``. A run starts
+    from the latest one, or from the ``model_weights`` table at ``first_step``; one that has nothing
+    left to do returns the latest snapshot unchanged.
     """
     out = out_dir or job_dir(spark, "sgd-resume")
-    marker = read_marker(spark, f"{out}/snapshot/STEP")
-    start = int(marker.strip()) if marker else first_step
-    base = _snapshot(spark, folder)
+    snapshots = StepStore(spark, f"{out}/snapshot")
+    saved = snapshots.latest_step()
+    start, end = first_step if saved is None else saved, first_step + steps
+    base = _snapshot(spark, folder) if saved is None else snapshots.load(saved)
+    if saved is not None and saved >= end:
+        return base
     pos = lr_ops.shard_positions(_examples(spark, folder))
-    state = lr_ops.train_sync(pos, first_step + steps - start, batch, base=base, first_step=start,
-                              store=StepStore(spark, f"{out}/state"))
-    model = lr_ops.merge_weights(base, state.changes)
-    model.write.mode("overwrite").parquet(f"{out}/snapshot/weights")
-    write_marker(spark, f"{out}/snapshot/STEP", str(state.step))
-    return spark.read.parquet(f"{out}/snapshot/weights")
+    state = lr_ops.train_sync(pos, end - start, batch, base=base, first_step=start,
+                              store=StepStore(spark, f"{out}/state-from-{start}"))
+    return snapshots.save(lr_ops.merge_weights(base, state.changes), end)
 
 
 def sgd_step_upsert(spark: SparkSession, folder: str, step: int = 0, batch: int = 1,

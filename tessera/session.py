@@ -46,7 +46,7 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or ``setCheckpointDir``).
-    Only when none is configured, as in a local session, a fresh local folder is made and set.
+    Only a local session may do without one: there a fresh local folder is made and set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +54,8 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -137,6 +139,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which exists, is a folder."""
+    fs, jpath = _hadoop_path(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically enough for a progress marker (write, then rename)."""
     fs, jpath = _hadoop_path(spark, path)

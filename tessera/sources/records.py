@@ -13,6 +13,7 @@ returns), so Spark spreads files over tasks; ``mapInArrow`` decodes them with th
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,8 @@ def _fields(buf: bytes):
 
 
 def _signed(v: int) -> int:
+    if v >= 1 << 64:
+        raise ValueError("integer of more than 64 bits")
     return v - (1 << 64) if v >= 1 << 63 else v
 
 
@@ -144,29 +147,35 @@ def _float_list(buf: bytes) -> list[float]:
     return out
 
 
+def _messages(buf: bytes, number: int) -> Iterator[bytes]:
+    """The nested messages or strings in field ``number``; ValueError when the field is something else."""
+    for field, wire, value in _fields(buf):
+        if field == number:
+            if wire != 2:
+                raise ValueError(f"field {number} has wire type {wire}, not 2")
+            yield value
+
+
 def parse_example(payload: bytes) -> dict[str, tuple[str, list]]:
-    """Features of a serialized Example as ``name -> (kind, values)``; kind is int64, float or bytes."""
+    """Features of a serialized Example as ``name -> (kind, values)``; kind is int64, float or bytes.
+
+    Raises ValueError or IndexError for bytes that are not an Example.
+    """
     features: dict[str, tuple[str, list]] = {}
-    for field, _wire, feats in _fields(payload):
-        if field != 1:
-            continue
-        for f2, _w2, entry in _fields(feats):
-            if f2 != 1:
-                continue
-            name, feature = "", b""
-            for f3, _w3, v in _fields(entry):
-                if f3 == 1:
-                    name = bytes(v).decode("utf-8", "replace")
-                elif f3 == 2:
-                    feature = v
+    for feats in _messages(payload, 1):
+        for entry in _messages(feats, 1):
+            name = b"".join([*_messages(entry, 1)][-1:]).decode("utf-8", "replace")
+            feature = b"".join([*_messages(entry, 2)][-1:])
             kind, values = "none", []
-            for f4, _w4, lst in _fields(feature):
-                if f4 == 1:
+            for field, wire, value in _fields(feature):
+                if field in (1, 2, 3) and wire != 2:
+                    raise ValueError("a value list must be a message")
+                if field == 1:
                     kind, values = "bytes", []
-                elif f4 == 2:
-                    kind, values = "float", _float_list(lst)
-                elif f4 == 3:
-                    kind, values = "int64", _int64_list(lst)
+                elif field == 2:
+                    kind, values = "float", _float_list(value)
+                elif field == 3:
+                    kind, values = "int64", _int64_list(value)
             features[name] = (kind, values)
     return features
 

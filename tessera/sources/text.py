@@ -17,11 +17,11 @@ def write_groups(groups: DataFrame, path: str, ranked: bool = False) -> None:
     """Write one line per group, its members joined by tabs (no trailing tab).
 
     Unranked output is written in parallel, one file per partition. Ranked output is one file
-    in rank order: the sort runs in parallel and only the final write is a single task.
+    in rank order, sorted inside its only partition.
     """
     lines = groups.select(F.array_join("words", "\t").alias("value"), *(["rank"] if ranked else []))
     if ranked:
-        lines.orderBy("rank").select("value").coalesce(1).write.mode("overwrite").text(path)
+        lines.repartition(1).sortWithinPartitions("rank").select("value").write.mode("overwrite").text(path)
     else:
         lines.write.mode("overwrite").text(path)
 

@@ -6,9 +6,9 @@ failed attempt of the same batch left, so a replayed batch (same id, same rows)
 The final result aggregates the log.
 
 Compaction folds the partials of committed batches (never replayed) into
-``<sink>/compacted-<id>`` and then records ``<id>`` in ``<sink>/COMPACTED``; readers use the
-compacted folder plus the batches after it, so a stop at any point leaves a consistent log. The
-folded batch folders are deleted afterwards.
+``<sink>/compacted-<id>``; readers use the newest complete compacted folder, known by its success
+file, plus the batches after it, so a stop at any point leaves a consistent log. What was folded is
+deleted afterwards.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tessera.session import discard, job_dir, path_exists, read_marker, subfolders, write_marker
+from tessera.session import discard, is_folder, job_dir, path_exists, subfolders
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -37,8 +37,11 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
 
 
 def _compacted(spark: SparkSession, root: str) -> int | None:
-    text = read_marker(spark, f"{root.rstrip('/')}/COMPACTED")
-    return int(text.strip()) if text else None
+    """The last batch in the newest compacted folder that was written completely."""
+    root = root.rstrip("/")
+    found = [name for name in subfolders(spark, root) if name.startswith("compacted-")]
+    done = [int(name.split("-", 1)[1]) for name in found if path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    return max(done, default=None)
 
 
 def _log_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
@@ -78,21 +81,25 @@ def compact(spark: SparkSession, root: str, schema: str, upto: int, keys: list[s
         parts = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums or []])
     target = f"{root.rstrip('/')}/compacted-{upto:012d}"
     parts.write.mode("overwrite").parquet(target)
-    write_marker(spark, f"{root.rstrip('/')}/COMPACTED", str(upto))
     for path in paths:
         if path != target:
             discard(spark, path)
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table``: either ``<folder>/<table>.parquet`` or files in ``folder``."""
-    single = f"{folder.rstrip('/')}/{table}.parquet"
-    if path_exists(spark, single):
-        schema = spark.read.parquet(single).schema
-        return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
-    schema = spark.read.parquet(folder).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet files of ``table``.
+
+    ``<folder>/<table>.parquet`` may be one file or a folder of part files; without it, the files in
+    ``folder`` itself are the table.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if not path_exists(spark, path):
+        path = folder
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

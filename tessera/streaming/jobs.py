@@ -29,7 +29,7 @@ def _maybe_compact(spark: SparkSession, log: str, schema: str, last: int | None,
 
 
 def stream_anagram_counts(spark: SparkSession, folder: str, state_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 1000) -> DataFrame:
     """Anagram group counts over text lines arriving as a stream: ``(signature, n_words, n_spellings)``.
 
     A line delivered again with the same ``(file_name, byte_offset)`` counts once.
@@ -50,7 +50,7 @@ def stream_anagram_counts(spark: SparkSession, folder: str, state_dir: str | Non
 
 
 def stream_out_degrees(spark: SparkSession, folder: str, state_dir: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Out- and in-degree of every id over edge lines arriving as a stream.
 
     A line delivered again with the same ``line_no`` counts once; invalid lines are quarantined
@@ -75,7 +75,7 @@ def stream_out_degrees(spark: SparkSession, folder: str, state_dir: str | None =
 
 
 def stream_heldout_error(spark: SparkSession, folder: str, state_dir: str | None = None,
-                         max_files_per_trigger: int = 1, weights_folder: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int = 1000, weights_folder: str | None = None) -> DataFrame:
     """Running error counts per file of the saved model over examples arriving as a stream.
 
     A row delivered again with the same ``(file_no, rec_no)`` counts once. The model is the
@@ -101,7 +101,7 @@ def stream_heldout_error(spark: SparkSession, folder: str, state_dir: str | None
 
 
 def stream_record_ingest(spark: SparkSession, folder: str, state_dir: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 1000) -> DataFrame:
     """Decode record files as they arrive and append the examples to a table.
 
     A file arriving again under the same path contributes once. Bad frames and cut-off tails are

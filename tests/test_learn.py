@@ -169,6 +169,15 @@ def test_stopped_run_resumes_to_same_weights(spark, folder, tmp_out):
     assert resumed == full
 
 
+def test_snapshot_resume_equals_an_uninterrupted_run(spark, folder, tmp_out):
+    full = spark_rows(learn.sgd_resume_from_snapshot(spark, folder, steps=10, out_dir=os.path.join(tmp_out, "a")))
+    out = os.path.join(tmp_out, "b")
+    half = spark_rows(learn.sgd_resume_from_snapshot(spark, folder, steps=5, out_dir=out))
+    assert half != full
+    assert spark_rows(learn.sgd_resume_from_snapshot(spark, folder, steps=10, out_dir=out)) == full
+    assert spark_rows(learn.sgd_resume_from_snapshot(spark, folder, steps=10, out_dir=out)) == full
+
+
 def test_learning_curve_log(spark, folder, tmp_out):
     curve = learn.sync_sgd_learning_curve(spark, folder, total_steps=31, start=10, small_every=5, small_n=2,
                                           full_every=15, full_n=4, out_dir=tmp_out)

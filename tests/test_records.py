@@ -6,10 +6,12 @@ import os
 import struct
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.plans import records
-from tessera.sources.records import crc32c, crc32c_many, decode_file, decode_records, file_report, mask, valid_frames
+from tessera.sources.records import crc32c, crc32c_many, decode_file, decode_records, file_report, mask, parse_example, valid_frames
 from tests.conftest import spark_rows
 
 # A record assembled by hand from the public format: label=-1, index=[1, 2], value=[2.0, 1.0].
@@ -133,3 +135,18 @@ def test_frames_total_to_validation_counts(spark, folder):
         assert totals.get((r.path, "valid"), 0) == r.n_valid
         assert totals.get((r.path, "bad_checksum"), 0) == r.n_bad_checksum
         assert totals.get((r.path, "no_label"), 0) == r.n_no_label
+
+
+@given(st.binary(max_size=60))
+@settings(max_examples=500, deadline=None)
+def test_any_payload_is_decoded_or_quarantined(payload):
+    """Random bytes under valid checksums, made up for the test, never stop the job."""
+    header = struct.pack("<Q", len(payload))
+    frame = header + struct.pack("<I", mask(crc32c(header))) + payload + struct.pack("<I", mask(crc32c(payload)))
+    rows = decode_file("file", frame)
+    assert len(rows["status"]) == 2 and rows["status"][0] in ("valid", "no_label")
+
+
+def test_a_number_where_a_message_belongs_is_quarantined():
+    with pytest.raises(ValueError):
+        parse_example(b"\x08\x01")

@@ -73,12 +73,21 @@ def test_record_ingest_once_per_path(spark, small_folder, tmp_out):
     assert first == want and again == want
 
 
+def test_table_of_several_files_gives_the_batch_result(spark, small_folder, tmp_out):
+    """A large table is a folder of part files under its own name."""
+    for table in ("text_lines", "edge_lines", "click_examples", "record_files", "model_weights"):
+        split_table(os.path.join(small_folder, f"{table}.parquet"), os.path.join(tmp_out, f"{table}.parquet"), 3, repeat_first=False)
+    for job in (jobs.stream_anagram_counts, jobs.stream_out_degrees, jobs.stream_heldout_error, jobs.stream_record_ingest):
+        rows = spark_rows(job(spark, tmp_out))
+        assert rows and rows == spark_rows(job(spark, small_folder))
+
+
 def test_compaction_keeps_results_exact(spark, small_folder, tmp_out):
     from tessera.streaming import batch_log
     landing = os.path.join(tmp_out, "landing")
     split_table(os.path.join(small_folder, "edge_lines.parquet"), landing, 5)
     state = os.path.join(tmp_out, "s")
-    before = spark_rows(jobs.stream_out_degrees(spark, landing, state_dir=state))
+    before = spark_rows(jobs.stream_out_degrees(spark, landing, state_dir=state, max_files_per_trigger=1))
     log = os.path.join(state, "log")
     schema = "id bigint, out_degree bigint, in_degree bigint"
     batch_log.compact(spark, log, schema, upto=3, keys=["id"], sums=["out_degree", "in_degree"])
