@@ -11,9 +11,11 @@ probability equal to their similarity. Points come in order of time, so a proces
 all registers have earlier ones.
 
 Search: registers are grouped into bands, and documents that agree in a band meet in a bucket.
-There each is compared with one leader, not with all others. Those unlike the leader go on to a
-round with four leaders, then sixteen, until each has found one like itself or has led. Every
-comparison is made on the texts themselves.
+There each is compared with one leader, not with all others. The leader is the member that meets
+most others over all buckets: the copy with the fewest edits, which most of its family resemble,
+and the same one in many buckets. Links join documents into classes. Those outside the classes of
+their leaders go on to a round with sixteen leaders, then 256, until each has joined one or has led; no pair is
+compared twice, and none within a class. Every comparison is made on the texts themselves.
 """
 
 from __future__ import annotations
@@ -62,8 +64,8 @@ class Shingler(dict):
         n = len(codes) - width + 1
         shingles = np.full(n, width, np.uint64)
         for k in range(width):
-            shingles = _mix(shingles + codes[k:k + n])
-        return np.unique(shingles, return_counts=True)
+            shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + n]
+        return np.unique(_mix(shingles), return_counts=True)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -139,35 +141,74 @@ def sign_documents(docs: DataFrame, id_col: str, text_col: str, width: int, band
         sign, f"id {dict(docs.dtypes)[id_col]}, _key string, chars int, bag string, bands array<bigint>")
 
 
+class RecentBags(dict):
+    """Multisets of the texts met lately, by node; holds at most ``keep`` codes."""
+
+    def __init__(self, width: int, keep: int = 2_000_000):
+        super().__init__()
+        self._shingle, self._keep, self._held = Shingler(width), keep, 0
+
+    def of(self, node: int, text: pa.StringScalar) -> tuple[np.ndarray, np.ndarray]:
+        if node not in self:
+            bag = self._shingle(text.as_py())
+            if self._held + len(bag[0]) > self._keep:
+                self.clear()
+                self._held = 0
+            self[node] = bag
+            self._held += len(bag[0])
+            return bag
+        return self[node]
+
+
 def verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``pairs`` (bag, leader) with ``similar``, compared on their texts (bag, text)."""
+    """``node, leader, similar`` for the ``pairs`` (node, leader), compared on their texts (node, text)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = Shingler(width)
-        last, leader = None, None
+        bags = RecentBags(width)
         for batch in batches:
-            similar = []
-            for name, one, other in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
-                if name != last:  # rows of one leader mostly follow each other
-                    last, leader = name, shingle(other.as_py())
-                similar.append(similarity(shingle(one.as_py()), leader) >= threshold)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar)], names=["bag", "leader", "similar"])
+            nodes, leaders = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            similar = [similarity(bags.of(node, one), bags.of(leader, other)) >= threshold
+                       for node, leader, one, other in zip(nodes, leaders, batch.column(2), batch.column(3))]
+            yield batch.select(["node", "leader"]).append_column("similar", pa.array(similar, pa.bool_()))
+
+    return (pairs.join(texts, "node")
+            .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
+            .select("node", "leader", "text", "leader_text").mapInArrow(compare, "node bigint, leader bigint, similar boolean"))
 
-    return (pairs.join(texts, "bag")
-            .join(texts.select(F.col("bag").alias("leader"), F.col("text").alias("leader_text")), "leader")
-            .select("bag", "leader", "text", "leader_text").mapInArrow(compare, "bag string, leader string, similar boolean"))
+
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``node, bucket, weight, class`` for each bucket of two or more nodes (node, bands).
+
+    ``weight`` counts the members of all buckets of the node; each node is a class of its own.
+    """
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = checkpoint(members.join(sizes, "bucket"))
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    return checkpoint(shared.join(weights, "node").select("node", "bucket", "weight", F.col("node").alias("class")))
 
 
 def with_leaders(members: DataFrame, leaders: int) -> DataFrame:
-    """``bag, bucket, leader``: every member of a bucket of two or more, with each of its leaders.
+    """``members`` with each leader of their bucket and its class.
 
-    Members are dealt by their hash to as many places as there may be leaders; the smallest one of
-    each place leads. Only minima are aggregated, so a large bucket is summed on the map side.
+    Members are dealt by their hash to as many places as there may be leaders; the one with the
+    greatest weight leads its place. Only maxima are aggregated, so a large bucket is summed on the
+    map side.
     """
-    slot = F.pmod(F.xxhash64("bag"), F.lit(leaders))
-    chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min("bag").alias("leader"), F.max("bag").alias("last"))
-    several = chosen.groupBy("bucket").agg(F.min("leader").alias("low"), F.max("last").alias("high")).filter("low <> high")
-    chosen = chosen.join(several.select("bucket"), "bucket").select("bucket", "leader")
-    return checkpoint(members.join(chosen, "bucket").select("bag", "bucket", "leader"))
+    place = F.pmod(F.xxhash64("node"), F.lit(leaders))
+    chosen = members.groupBy("bucket", place.alias("place")).agg(F.max(F.struct("weight", "node", "class")).alias("leader"))
+    return checkpoint(members.join(chosen.select("bucket", F.col("leader.node").alias("leader"),
+                                                 F.col("leader.class").alias("leader_class")), "bucket"))
+
+
+def outside(led: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members in ``led`` that belong to none of their leaders' ``classes`` (node, component)."""
+    def current(node: str, name: str) -> DataFrame:
+        return classes.select(F.col("node").alias(node), F.col("component").alias(name))
+
+    placed = (led.join(current("node", "own"), "node", "left").join(current("leader", "other"), "leader", "left")
+              .withColumn("class", F.coalesce("own", "node")).withColumn("joined", F.col("class") == F.coalesce("other", "leader")))
+    return (placed.groupBy("node", "bucket", "weight", "class").agg(F.max("joined").alias("joined"))
+            .filter("NOT joined").drop("joined"))
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
@@ -179,27 +220,32 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     search, so exact copies cost nothing; all texts without words are one class. With the default
     bands a pair at exactly 0.8 meets in some bucket with probability 0.9999.
     """
-    rows = checkpoint(sign_documents(docs, id_col, text_col, shingle_words, bands, rows_per_band))
-    nodes = rows.groupBy("bag").agg(F.min(F.struct("_key", "bands")).alias("row")).select("bag", "row.*")
-    members = with_leaders(nodes.select("bag", F.explode("bands").alias("bucket")), 1)
+    rows = checkpoint(sign_documents(docs, id_col, text_col, shingle_words, bands, rows_per_band)
+                      .withColumn("row", F.monotonically_increasing_id()))
+    nodes = checkpoint(rows.groupBy("bag").agg(F.min(F.struct("row", "_key", "bands")).alias("first"))
+                       .select("bag", F.col("first.row").alias("node"), "first._key", "first.bands"))
+    members = shared_buckets(nodes)
 
-    wanted = nodes.join(members.select("bag").distinct(), "bag").select("bag", "_key")
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "_key")
     texts = checkpoint(docs.select(row_key(id_col, text_col).alias("_key"), text_of(text_col).alias("text"))
-                       .join(wanted, "_key").dropDuplicates(["_key"]).select("bag", "text"))
-    links, leaders = None, 1
-    while links is None or not members.isEmpty():
-        pairs = members.filter("bag <> leader").select("bag", "leader").distinct()
-        compared = checkpoint(verified(pairs, texts, shingle_words, threshold))
-        found = compared.filter("similar").select("bag", "leader")
-        links = found if links is None else links.unionByName(found)
-        left = (members.join(compared, ["bag", "leader"], "left").groupBy("bag", "bucket")
-                .agg(F.max(F.coalesce("similar", F.lit(True))).alias("done")).filter("NOT done").select("bag", "bucket"))
-        leaders *= 4
-        members = with_leaders(left, leaders)
-
-    classes = component_labels(links, "bag", "leader")
-    named = rows.join(classes.withColumnRenamed("node", "bag"), "bag", "left").withColumn("class", F.coalesce("component", "bag"))
-    named = checkpoint(named.select("id", "_key", "chars", "class", F.monotonically_increasing_id().alias("row")))
+                       .join(wanted, "_key").dropDuplicates(["node"]).select("node", "text"))
+    compared = members.select("node", F.col("node").alias("leader"), F.lit(True).alias("similar")).limit(0)
+    classes, leaders = members.select("node", F.col("node").alias("component")).limit(0), 1
+    while not members.isEmpty():
+        led = with_leaders(members, leaders)
+        pairs = (led.filter("class <> leader_class")
+                 .select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
+                 .join(compared, ["node", "leader"], "left_anti"))
+        found = checkpoint(verified(pairs, texts, shingle_words, threshold))
+        compared = compared.unionByName(found)
+        if not found.filter("similar").isEmpty():
+            classes = component_labels(compared.filter("similar"), "node", "leader")
+        members = checkpoint(outside(led, classes))
+        leaders *= 16
+
+    named = (rows.join(classes.join(nodes.select("node", "bag"), "node").select("bag", "component"), "bag", "left")
+             .select("id", "_key", "chars", "row", F.coalesce(F.col("component").cast("string"), "bag").alias("class")))
+    named = checkpoint(named)
     stays = F.min(F.struct((-F.col("chars")).alias("chars"), "id", "row"))
     groups = checkpoint(named.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"), stays.alias("stays")))
     return named.join(groups, "class").select(F.col("id").alias(id_col), "class_id", "class_size",
