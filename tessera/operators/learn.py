@@ -42,13 +42,15 @@ def split_examples(examples: DataFrame, shards: Sequence[Sequence[int]] = SHARD_
 
 def shard_positions(examples: DataFrame, shards: Sequence[Sequence[int]] = SHARD_FILES,
                     num_features: int = NUM_FEATURES) -> DataFrame:
-    """Valid training examples with ``shard``, ``pos`` (from 0, by ``(file_no, rec_no)``) and ``shard_size``.
+    """``file_no, rec_no, shard, pos, shard_size`` of each valid training example.
 
+    ``pos`` counts from 0 by ``(file_no, rec_no)``, which identifies an example. Only these keys are
+    sorted and saved; feature lists stay in ``examples`` until :func:`batches` joins the drawn ones.
     Positions come from a parallel range sort, not a per-shard window, so a large shard is not
     funnelled through one task. The shard size table has one row per shard and is broadcast.
     """
     train = valid_examples(examples, num_features).withColumn("shard", shard_of(F.col("file_no"), shards)) \
-        .where(F.col("shard").isNotNull())
+        .where(F.col("shard").isNotNull()).select("file_no", "rec_no", "shard")
     ranked = global_rank(train, [F.col("file_no").asc(), F.col("rec_no").asc()], rank_col="pos",
                          partition_by=("shard",)).withColumn("pos", F.col("pos") - 1)
     sizes = ranked.groupBy("shard").agg(F.count("*").alias("shard_size"))
@@ -78,10 +80,12 @@ def draws(positions: DataFrame, first_step: int, n_steps: int, batch: int) -> Da
                     (F.col("g") % batch).alias("draw"), (F.col("g") % F.col("m")).alias("pos"))
 
 
-def batches(positions: DataFrame, first_step: int, n_steps: int, batch: int) -> DataFrame:
+def batches(positions: DataFrame, examples: DataFrame, first_step: int, n_steps: int, batch: int) -> DataFrame:
     """The drawn examples of every step: ``(step, shard, draw, pos, file_no, rec_no, label, index, value)``."""
     d = draws(positions, first_step, n_steps, batch)
-    return d.join(positions.select("shard", "pos", "file_no", "rec_no", "label", "index", "value"), ["shard", "pos"])
+    drawn = d.join(positions.select("shard", "pos", "file_no", "rec_no"), ["shard", "pos"])
+    return (drawn.join(examples.select("file_no", "rec_no", "label", "index", "value"), ["file_no", "rec_no"])
+            .select("step", "shard", "draw", "pos", "file_no", "rec_no", "label", "index", "value"))
 
 
 def explode_features(examples: DataFrame, keys: Sequence[str], outer: bool = False) -> DataFrame:
@@ -301,7 +305,7 @@ def _block_rows(drawn: DataFrame, lo: int, hi: int, base: DataFrame | None, chan
     return feats.join(weights.select("feature", "weight"), "feature", "left")
 
 
-def _train_rounds(positions: DataFrame, first: int, count: int, batch: int, local_steps: int, lr: float,
+def _train_rounds(positions: DataFrame, examples: DataFrame, first: int, count: int, batch: int, local_steps: int, lr: float,
                   base: DataFrame | None, store: StepStore | None, save_every: int, stops: Sequence[int],
                   on_stop, block_rounds: int, max_block_examples: int) -> SyncState:
     spark = positions.sparkSession
@@ -313,7 +317,7 @@ def _train_rounds(positions: DataFrame, first: int, count: int, batch: int, loca
     end = first + count
     per_round = len(SHARD_FILES) * batch * local_steps
     draws_per_round = batch if local_steps == 1 else local_steps
-    drawn = materialize(batches(positions, start, end - start, draws_per_round), "batches") if end > start else None
+    drawn = materialize(batches(positions, examples, start, end - start, draws_per_round), "batches") if end > start else None
     boundaries = {end}
     boundaries.update(s for s in stops if start < s < end)
     if store is not None:
@@ -352,7 +356,7 @@ def _train_rounds(positions: DataFrame, first: int, count: int, batch: int, loca
     return SyncState(end, changes)
 
 
-def train_sync(positions: DataFrame, steps: int, batch: int = 1, lr: float = LEARNING_RATE,
+def train_sync(positions: DataFrame, examples: DataFrame, steps: int, batch: int = 1, lr: float = LEARNING_RATE,
                base: DataFrame | None = None, first_step: int = 0, store: StepStore | None = None,
                save_every: int = 10, evaluate_after: Sequence[int] = (), on_step=None,
                block_steps: int = 50, max_block_examples: int = 200_000) -> SyncState:
@@ -367,7 +371,7 @@ def train_sync(positions: DataFrame, steps: int, batch: int = 1, lr: float = LEA
     listed in ``evaluate_after``.
     """
     stops = sorted({i + 1 for i in evaluate_after})
-    return _train_rounds(positions, first_step, steps, batch, 1, lr, base, store, save_every, stops, on_step,
+    return _train_rounds(positions, examples, first_step, steps, batch, 1, lr, base, store, save_every, stops, on_step,
                          block_steps, max_block_examples)
 
 
@@ -384,10 +388,10 @@ def window_errors(test: DataFrame, m: int, offset: int, n: int, base: DataFrame
     Each example's error flag is weighted by how often the window covers it, so a window longer
     than the test set needs no repeated rows.
     """
-    scored = predictions(margins(test, ["pos"], base, changes))
     full, rest = divmod(n, m) if m > 0 else (0, 0)
     start = offset % m if m > 0 else 0
     covered = F.lit(full) + F.when(((F.col("pos") - F.lit(start) + F.lit(m)) % F.lit(m)) < F.lit(rest), 1).otherwise(0)
+    scored = predictions(margins(test.where(covered > 0), ["pos"], base, changes))
     return scored.agg(F.lit(n).cast("bigint").alias("n"),
                       F.coalesce(F.sum(F.when(F.col("is_error"), covered).otherwise(0)), F.lit(0))
                       .cast("bigint").alias("n_errors"))
@@ -404,7 +408,7 @@ def schedule(total: int, start: int, small_every: int, full_every: int) -> list[
     return points
 
 
-def train_local(positions: DataFrame, rounds: int, local_steps: int, lr: float = LEARNING_RATE,
+def train_local(positions: DataFrame, examples: DataFrame, rounds: int, local_steps: int, lr: float = LEARNING_RATE,
                 base: DataFrame | None = None, evaluate_after: Sequence[int] = (), on_round=None,
                 block_rounds: int = 20, max_block_examples: int = 200_000) -> SyncState:
     """Local-step SGD: per round every shard runs ``local_steps`` sequential updates on its own
@@ -416,7 +420,7 @@ def train_local(positions: DataFrame, rounds: int, local_steps: int, lr: float =
     round listed in ``evaluate_after``.
     """
     stops = sorted({r + 1 for r in evaluate_after})
-    return _train_rounds(positions, 0, rounds, 1, local_steps, lr, base, None, 10, stops, on_round, block_rounds,
+    return _train_rounds(positions, examples, 0, rounds, 1, local_steps, lr, base, None, 10, stops, on_round, block_rounds,
                          max_block_examples)
 
 

@@ -341,8 +341,9 @@ def shard_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def take_batch(spark: SparkSession, folder: str, step: int = 0, batch: int = 1) -> DataFrame:
     """The examples each shard feeds to training step ``step`` with ``batch`` draws per shard."""
-    pos = lr_ops.shard_positions(_examples(spark, folder))
-    return lr_ops.batches(pos, step, 1, batch).select("shard", "draw", "pos", "file_no", "rec_no", "label")
+    ex = _examples(spark, folder)
+    pos = lr_ops.shard_positions(ex)
+    return lr_ops.batches(pos, ex, step, 1, batch).select("shard", "draw", "pos", "file_no", "rec_no", "label")
 
 
 def example_margins(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,8 +355,9 @@ def example_margins(spark: SparkSession, folder: str) -> DataFrame:
 
 def example_updates(spark: SparkSession, folder: str, step: int = 0, batch: int = 1) -> DataFrame:
     """Per drawn example and feature, the update one synchronous step applies to the snapshot."""
-    pos = lr_ops.shard_positions(_examples(spark, folder))
-    drawn = lr_ops.batches(pos, step, 1, batch)
+    ex = _examples(spark, folder)
+    pos = lr_ops.shard_positions(ex)
+    drawn = lr_ops.batches(pos, ex, step, 1, batch)
     return lr_ops.step_updates(drawn, _snapshot(spark, folder), None).select("shard", "draw", "feature", "delta", "margin")
 
 
@@ -402,7 +404,7 @@ def sync_sgd_training(spark: SparkSession, folder: str, steps: int = 10, batch:
     ex = _examples(spark, folder)
     lr_ops.example_rejects(ex).write.mode("overwrite").parquet(f"{out}/rejects")
     pos = lr_ops.shard_positions(ex)
-    state = lr_ops.train_sync(pos, steps, batch, store=StepStore(spark, f"{out}/state"))
+    state = lr_ops.train_sync(pos, ex, steps, batch, store=StepStore(spark, f"{out}/state"))
     state.changes.write.mode("overwrite").parquet(f"{out}/weights")
     return spark.read.parquet(f"{out}/weights")
 
@@ -422,8 +424,9 @@ def sgd_resume_from_snapshot(spark: SparkSession, folder: str, first_step: int =
     base = _snapshot(spark, folder) if saved is None else snapshots.load(saved)
     if saved is not None and saved >= end:
         return base
-    pos = lr_ops.shard_positions(_examples(spark, folder))
-    state = lr_ops.train_sync(pos, end - start, batch, base=base, first_step=start,
+    ex = _examples(spark, folder)
+    pos = lr_ops.shard_positions(ex)
+    state = lr_ops.train_sync(pos, ex, end - start, batch, base=base, first_step=start,
                               store=StepStore(spark, f"{out}/state-from-{start}"))
     return snapshots.save(lr_ops.merge_weights(base, state.changes), end)
 
@@ -437,8 +440,9 @@ def sgd_step_upsert(spark: SparkSession, folder: str, step: int = 0, batch: int
     """
     out = out_dir or job_dir(spark, "sgd-upsert")
     base = _snapshot(spark, folder)
-    pos = lr_ops.shard_positions(_examples(spark, folder))
-    deltas = lr_ops.step_updates(lr_ops.batches(pos, step, 1, batch), base, None)
+    ex = _examples(spark, folder)
+    pos = lr_ops.shard_positions(ex)
+    deltas = lr_ops.step_updates(lr_ops.batches(pos, ex, step, 1, batch), base, None)
     touched = lr_ops.apply_deltas(deltas, base, None).withColumn("touched", F.lit(True))
     merged = (base.withColumnRenamed("weight", "_old").join(touched, "feature", "full")
               .select("feature", F.coalesce("weight", "_old").alias("weight"),
@@ -503,7 +507,7 @@ def sync_sgd_learning_curve(spark: SparkSession, folder: str, total_steps: int =
     lr_ops.example_rejects(ex).write.mode("overwrite").parquet(f"{out}/rejects")
     evaluate, rows, points = _evaluator(spark, folder, total_steps, start, small_every, small_n, full_every, full_n)
     pos = lr_ops.shard_positions(ex)
-    lr_ops.train_sync(pos, total_steps, batch, evaluate_after=points, on_step=evaluate)
+    lr_ops.train_sync(pos, ex, total_steps, batch, evaluate_after=points, on_step=evaluate)
     curve = materialize(_curve(spark, rows), "curve")
     append_error_logs(curve, f"{out}/errors")
     return curve
@@ -512,8 +516,9 @@ def sync_sgd_learning_curve(spark: SparkSession, folder: str, total_steps: int =
 def local_sgd_rounds(spark: SparkSession, folder: str, rounds: int = 10, local_steps: int = 5) -> DataFrame:
     """Local-step training: per round each shard takes ``local_steps`` sequential steps on its own
     copy, then the copies' changes are summed. Weights of every feature in a drawn example."""
-    pos = lr_ops.shard_positions(_examples(spark, folder))
-    return lr_ops.train_local(pos, rounds, local_steps).changes
+    ex = _examples(spark, folder)
+    pos = lr_ops.shard_positions(ex)
+    return lr_ops.train_local(pos, ex, rounds, local_steps).changes
 
 
 def async_sgd_training(spark: SparkSession, folder: str, rounds: int = 10, local_steps: int = 10) -> DataFrame:
@@ -533,8 +538,9 @@ def local_sgd_learning_curve(spark: SparkSession, folder: str, total_rounds: int
     """Held-out error log of local-step training on the asynchronous schedules (small every 50)."""
     out = out_dir or job_dir(spark, "local-curve")
     evaluate, rows, points = _evaluator(spark, folder, total_rounds, start, small_every, small_n, full_every, full_n)
-    pos = lr_ops.shard_positions(_examples(spark, folder))
-    lr_ops.train_local(pos, total_rounds, local_steps, evaluate_after=points, on_round=evaluate)
+    ex = _examples(spark, folder)
+    pos = lr_ops.shard_positions(ex)
+    lr_ops.train_local(pos, ex, total_rounds, local_steps, evaluate_after=points, on_round=evaluate)
     curve = materialize(_curve(spark, rows), "curve")
     append_error_logs(curve, f"{out}/errors")
     return curve

@@ -20,6 +20,7 @@ WORKED = [(0, 0, 1, [0, 2], [1.0, 0.5]), (0, 1, -1, [0, 3], [1.0, -1.0]),
 
 @pytest.fixture()
 def positions(spark):
+    """The worked examples together with their positions, so one table serves as both."""
     rows = [(s, p, s, p, y, i, v, 2) for s, p, y, i, v in WORKED]
     return spark.createDataFrame(rows, "shard int, pos bigint, file_no int, rec_no bigint, label bigint, "
                                        "index array<bigint>, value array<float>, shard_size bigint")
@@ -36,7 +37,7 @@ def close(a, b):
 
 def test_worked_updates(spark, positions):
     deltas = {(r.shard, r.draw, r.feature): r.delta
-              for r in L.step_updates(L.batches(positions, 0, 1, 2), None, None).collect()}
+              for r in L.step_updates(L.batches(positions, positions, 0, 1, 2), None, None).collect()}
     assert abs(deltas[(0, 0, 0)] - 0.001824255) < 1e-8 and abs(deltas[(0, 0, 2)] - 0.000912128) < 1e-8
     assert abs(deltas[(0, 1, 0)] + 0.005) < 1e-8 and abs(deltas[(0, 1, 3)] - 0.005) < 1e-8
     assert abs(deltas[(1, 0, 1)] + 0.019051483) < 1e-8 and abs(deltas[(1, 0, 2)] + 0.009525741) < 1e-8
@@ -44,17 +45,17 @@ def test_worked_updates(spark, positions):
 
 @pytest.mark.parametrize("max_block", [0, 1000])
 def test_worked_training(spark, positions, max_block):
-    one = L.train_sync(positions, 1, 1, max_block_examples=max_block)
+    one = L.train_sync(positions, positions, 1, 1, max_block_examples=max_block)
     assert close(weights(one), [1.001824255, 0.980948517, 0.991386386, 1, 1])
-    two = L.train_sync(positions, 2, 1, max_block_examples=max_block)
+    two = L.train_sync(positions, positions, 2, 1, max_block_examples=max_block)
     assert close(weights(two), [1.001767507, 0.976000705, 0.991386386, 1.005004561, 1])
-    batch2 = L.train_sync(positions, 1, 2, max_block_examples=max_block)
+    batch2 = L.train_sync(positions, positions, 1, 2, max_block_examples=max_block)
     assert close(weights(batch2), [1.001824255, 0.975948517, 0.991386386, 1.005, 1])
 
 
 def test_worked_local_steps(spark, positions):
-    assert close(weights(L.train_local(positions, 1, 1)), [1.001824255, 0.980948517, 0.991386386, 1, 1])
-    assert close(weights(L.train_local(positions, 1, 2)), [1.001772067, 0.975996145, 0.991386386, 1.005004561, 1])
+    assert close(weights(L.train_local(positions, positions, 1, 1)), [1.001824255, 0.980948517, 0.991386386, 1, 1])
+    assert close(weights(L.train_local(positions, positions, 1, 2)), [1.001772067, 0.975996145, 0.991386386, 1.005004561, 1])
 
 
 def test_worked_error_rate(spark, positions):
@@ -114,16 +115,19 @@ def _sequential_local(examples, rounds, steps, lr=0.01):
 def test_local_steps_match_plain_python(spark, small_folder):
     ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
     pos = L.shard_positions(ex)
-    rows = [(r.shard, r.pos, r.label, list(r["index"]), [float(x) for x in r["value"]]) for r in pos.collect()]
+    assert set(pos.columns) == {"file_no", "rec_no", "shard", "pos", "shard_size"}  # no feature list is sorted or saved
+    rows = [(r.shard, r.pos, r.label, list(r["index"]), [float(x) for x in r["value"]])
+            for r in pos.join(ex, ["file_no", "rec_no"]).collect()]
     want = _sequential_local(rows, 3, 4)
-    got = {r.feature: r.weight for r in L.train_local(pos, 3, 4).changes.collect()}
+    got = {r.feature: r.weight for r in L.train_local(pos, ex, 3, 4).changes.collect()}
     assert set(got) == set(want)
     assert all(abs(got[f] - want[f]) < 1e-9 for f in want)
 
 
 def test_single_local_step_is_synchronous(spark, small_folder):
-    pos = L.shard_positions(spark.read.parquet(os.path.join(small_folder, "click_examples.parquet")))
-    assert spark_rows(L.train_local(pos, 4, 1).changes) == spark_rows(L.train_sync(pos, 4, 1).changes)
+    ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
+    pos = L.shard_positions(ex)
+    assert spark_rows(L.train_local(pos, ex, 4, 1).changes) == spark_rows(L.train_sync(pos, ex, 4, 1).changes)
 
 
 SQL_CASES = [
