@@ -8,7 +8,7 @@ the touched rows, however large the model is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +18,7 @@ from tessera.functions.learn import (LEARNING_RATE, NUM_FEATURES, SHARD_FILES, T
                                      is_valid, reject_reason, shard_of)
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import global_rank
-from tessera.session import materialize
+from tessera.session import materialize, ship_package
 
 WEIGHTS_SCHEMA = "feature bigint, weight double"
 
@@ -231,148 +231,102 @@ def _empty_changes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], WEIGHTS_SCHEMA)
 
 
-def _rounds_kernel(lr: float):
-    """Exact sequential kernel for a bounded block of training rounds.
+def _local_steps(lr: float):
+    """One shard's sequential steps on its own copy of the weights.
 
-    Rows are feature positions ``(round, shard, step, draw, k, feature, x, label, weight)`` where
-    ``weight`` is the shared weight at the start of the block. In each round every shard copies
-    the shared weights and takes its local steps in order; a local step scores all its draws on
-    the shard's copy and adds their summed updates to it. The round then adds every shard's
-    change to the shared weights. Synchronous SGD is one local step of ``batch`` draws per round.
+    Rows are the feature positions ``(draw, label, feature, x, weight)`` of the shard's examples in a
+    round, with the shared weights; the result holds every feature's shared weight and its change.
     """
     import numpy as np
     import pyarrow as pa
 
     def run(table: pa.Table) -> pa.Table:
-        cols = {c: table.column(c).to_numpy() for c in ("round", "shard", "step", "draw", "k", "feature", "x",
-                                                           "label", "weight")}
-        order = np.lexsort((cols["k"], cols["draw"], cols["step"], cols["shard"], cols["round"]))
-        c = {name: values[order] for name, values in cols.items()}
-        feats, fidx = np.unique(c["feature"], return_inverse=True)
-        shared = np.zeros(len(feats))
-        shared[fidx] = c["weight"]
-        x, y = c["x"], c["label"].astype(np.float64)
-        key = np.stack([c["round"], c["shard"], c["step"]], axis=1)
-        cut = np.flatnonzero(np.any(np.diff(key, axis=0) != 0, axis=1)) + 1
-        starts = np.concatenate([[0], cut])
-        ends = np.concatenate([cut, [len(x)]])
-        current_round, current_shard = None, None
-        total_change = np.zeros(len(feats))
+        draw, label, x, weight = (table.column(c).to_numpy() for c in ("draw", "label", "x", "weight"))
+        features, column = np.unique(table.column("feature").to_numpy(), return_inverse=True)
+        shared = np.zeros(len(features))
+        shared[column] = weight
         copy = shared.copy()
-        for lo, hi in zip(starts, ends):
-            rnd, shard = c["round"][lo], c["shard"][lo]
-            if rnd != current_round:
-                if current_round is not None:
-                    total_change += copy - shared
-                    shared = shared + total_change
-                total_change = np.zeros(len(feats))
-                copy = shared.copy()
-                current_round, current_shard = rnd, shard
-            elif shard != current_shard:
-                total_change += copy - shared
-                copy = shared.copy()
-                current_shard = shard
-            draws, didx = np.unique(c["draw"][lo:hi], return_inverse=True)
-            f = fidx[lo:hi]
-            z = np.bincount(didx, weights=copy[f] * x[lo:hi], minlength=len(draws))
-            yd = np.zeros(len(draws))
-            yd[didx] = y[lo:hi]
-            scale = lr * yd / (1.0 + np.exp(np.clip(yd * z, -700.0, 700.0)))
-            copy = copy + np.bincount(f, weights=scale[didx] * x[lo:hi], minlength=len(feats))
-        if current_round is not None:
-            total_change += copy - shared
-            shared = shared + total_change
-        return pa.table({"feature": pa.array(feats, pa.int64()), "weight": pa.array(shared, pa.float64())})
+        order = np.argsort(draw, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(draw[order])) + 1):
+            at, values, y = column[rows], x[rows], float(label[rows[0]])
+            margin = float(copy[at] @ values)
+            scale = lr * y / (1.0 + np.exp(np.clip(y * margin, -700.0, 700.0)))
+            np.add.at(copy, at, scale * values)
+        return pa.table({"feature": pa.array(features, pa.int64()), "weight": pa.array(shared, pa.float64()),
+                         "delta": pa.array(copy - shared, pa.float64())})
 
     return run
 
 
-def _block_rows(drawn: DataFrame, lo: int, hi: int, base: DataFrame | None, changes: DataFrame | None,
-                local_steps: int) -> DataFrame:
-    """Feature positions of rounds ``lo .. hi - 1`` with the weights at the start of the block."""
-    ex = drawn.where((F.col("step") >= lo) & (F.col("step") < hi))
-    if local_steps > 1:
-        ex = ex.select(F.col("step").alias("round"), "shard", F.col("draw").alias("step"), F.lit(0).cast("bigint").alias("draw"),
-                       "label", "index", "value")
-    else:
-        ex = ex.select(F.col("step").alias("round"), "shard", F.lit(0).cast("bigint").alias("step"), "draw",
-                       "label", "index", "value")
-    zipped = F.arrays_zip(F.col("index").alias("feature"), F.col("value").alias("x"))
-    feats = (ex.select("round", "shard", "step", "draw", "label", F.posexplode(zipped).alias("k", "fx"))
-             .select("round", "shard", "step", "draw", "label", "k", F.col("fx.feature").alias("feature"),
-                     F.col("fx.x").cast("double").alias("x")))
-    weights = current_weights(feats, base, changes)
-    return feats.join(weights.select("feature", "weight"), "feature", "left")
+def local_round(batch: DataFrame, base: DataFrame | None, changes: DataFrame | None,
+                lr: float = LEARNING_RATE) -> DataFrame:
+    """One round of local steps: the new ``changes`` after adding up what every shard changed.
 
+    A shard's steps depend on each other, so they run in one task, which holds the examples of one
+    round only; the shards run in parallel.
+    """
+    ship_package(batch.sparkSession)
+    feats = explode_features(batch, ("shard", "draw"))
+    weights = current_weights(feats, base, changes).select("feature", "weight")
+    moved = feats.join(weights, "feature").groupBy("shard").applyInArrow(
+        _local_steps(lr), "feature bigint, weight double, delta double")
+    touched = moved.groupBy("feature").agg((F.max("weight") + F.sum("delta")).alias("weight"))
+    return touched if changes is None else merge_weights(changes, touched)
 
-def _train_rounds(positions: DataFrame, examples: DataFrame, first: int, count: int, batch: int, local_steps: int, lr: float,
-                  base: DataFrame | None, store: StepStore | None, save_every: int, stops: Sequence[int],
-                  on_stop, block_rounds: int, max_block_examples: int) -> SyncState:
-    spark = positions.sparkSession
-    start, changes = first, None
+
+def _train(positions: DataFrame, examples: DataFrame, first: int, count: int, draws_per_step: int,
+           advance: Callable[[DataFrame, DataFrame | None], DataFrame], save_every: int, store: StepStore | None = None,
+           stops: Sequence[int] = (), on_stop: Callable[[int, DataFrame], None] | None = None) -> SyncState:
+    """Apply ``advance(batch, changes)`` to the batches of steps ``first .. first + count - 1`` in turn.
+
+    The draws of all steps are joined to their examples once and saved in step order, so a step
+    reads only its own part. Changed weights are written out every ``save_every`` steps.
+    """
+    start, end, changes = first, first + count, None
     if store is not None:
         saved = store.latest_step()
-        if saved is not None and first < saved <= first + count:
+        if saved is not None and first < saved <= end:
             start, changes = saved, store.load(saved)
-    end = first + count
-    per_round = len(SHARD_FILES) * batch * local_steps
-    draws_per_round = batch if local_steps == 1 else local_steps
-    drawn = materialize(batches(positions, examples, start, end - start, draws_per_round), "batches") if end > start else None
-    boundaries = {end}
-    boundaries.update(s for s in stops if start < s < end)
-    if store is not None:
-        boundaries.update(s for s in range(start + 1, end) if s % save_every == 0)
-    # rounds per task-sized block: bounded by max_block_examples; local steps need at least one round
-    fit = max_block_examples // max(per_round, 1)
-    use_blocks = fit >= 1 or local_steps > 1
-    block_rounds = max(1, min(block_rounds, fit))
-    t = start
-    kernel = _rounds_kernel(lr)
-    if use_blocks:
-        from tessera.session import ship_package
-        ship_package(spark)
-    while t < end:
-        if use_blocks:
-            nxt = min([b for b in boundaries if b > t] + [t + max(1, block_rounds)])
-            rows = _block_rows(drawn, t, nxt, base, changes, local_steps)
-            trained = rows.groupBy(F.lit(0).alias("block")).applyInArrow(kernel, WEIGHTS_SCHEMA)
-            if changes is None:
-                changes = trained
-            else:
-                changes = (changes.join(trained.withColumnRenamed("weight", "_new"), "feature", "full")
-                           .select("feature", F.coalesce("_new", "weight").alias("weight")))
-        else:
-            nxt = t + 1
-            changes = sync_step(drawn.where(F.col("step") == t), base, changes, lr)
-        t = nxt
-        if store is not None and (t % save_every == 0 or t == end):
-            changes = store.save(changes, t)
-        elif use_blocks or t in boundaries or t % save_every == 0:
+    if start < end:
+        drawn = materialize(batches(positions, examples, start, end - start, draws_per_step).orderBy("step"), "batches")
+    for step in range(start, end):
+        changes = advance(drawn.where(F.col("step") == step), changes)
+        done = step + 1
+        due = done % save_every == 0 or done == end
+        if store is not None and due:
+            changes = store.save(changes, done)
+        elif due or done in stops:
             changes = materialize(changes, "weights")
-        if on_stop is not None and t in stops:
-            changes = on_stop(t - 1, changes) or changes
-    if changes is None:
-        changes = _empty_changes(spark)
-    return SyncState(end, changes)
+        if on_stop is not None and done in stops:
+            on_stop(step, changes)
+    return SyncState(end, _empty_changes(positions.sparkSession) if changes is None else changes)
 
 
 def train_sync(positions: DataFrame, examples: DataFrame, steps: int, batch: int = 1, lr: float = LEARNING_RATE,
                base: DataFrame | None = None, first_step: int = 0, store: StepStore | None = None,
-               save_every: int = 10, evaluate_after: Sequence[int] = (), on_step=None,
-               block_steps: int = 50, max_block_examples: int = 200_000) -> SyncState:
+               save_every: int = 10, evaluate_after: Sequence[int] = (), on_step=None) -> SyncState:
     """Synchronous SGD: each step draws ``batch`` examples from every shard and applies the summed updates.
 
-    All margins of a step use the weights before it. The draws of all steps are joined to their
-    examples once. Small batches run ``block_steps`` consecutive steps per task with an exact
-    NumPy kernel, as long as a block holds at most ``max_block_examples`` drawn examples; larger
-    batches run each step as a distributed plan. The small ``changes`` table is written out and
-    read back between blocks (to ``store`` with the step number every ``save_every`` steps when
-    given, so a rerun resumes there). ``on_step(i, changes)`` is called after each update ``i``
-    listed in ``evaluate_after``.
+    All margins of a step use the weights before it, so a step is one distributed plan however
+    large the batch is. With a ``store``, the changed weights are saved there under the step number
+    every ``save_every`` steps, and a rerun resumes from them. ``on_step(i, changes)`` is called
+    after each update ``i`` listed in ``evaluate_after``.
     """
-    stops = sorted({i + 1 for i in evaluate_after})
-    return _train_rounds(positions, examples, first_step, steps, batch, 1, lr, base, store, save_every, stops, on_step,
-                         block_steps, max_block_examples)
+    return _train(positions, examples, first_step, steps, batch, lambda rows, changes: sync_step(rows, base, changes, lr),
+                  save_every, store, {i + 1 for i in evaluate_after}, on_step)
+
+
+def train_local(positions: DataFrame, examples: DataFrame, rounds: int, local_steps: int, lr: float = LEARNING_RATE,
+                base: DataFrame | None = None, evaluate_after: Sequence[int] = (), on_round=None) -> SyncState:
+    """Local-step SGD: per round every shard runs ``local_steps`` sequential updates on its own
+    copy of the shared weights, then the copies' changes are summed into the shared weights.
+
+    Round ``r`` gives shard draw ``j`` position ``(r * local_steps + j) mod m``. ``local_steps = 1``
+    is synchronous SGD with one example per shard. ``on_round(r, changes)`` is called after each
+    round listed in ``evaluate_after``.
+    """
+    return _train(positions, examples, 0, rounds, local_steps, lambda rows, changes: local_round(rows, base, changes, lr),
+                  1, None, {r + 1 for r in evaluate_after}, on_round)
 
 
 def heldout_positions(examples: DataFrame, test_file: int = TEST_FILE, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -408,22 +362,6 @@ def schedule(total: int, start: int, small_every: int, full_every: int) -> list[
     return points
 
 
-def train_local(positions: DataFrame, examples: DataFrame, rounds: int, local_steps: int, lr: float = LEARNING_RATE,
-                base: DataFrame | None = None, evaluate_after: Sequence[int] = (), on_round=None,
-                block_rounds: int = 20, max_block_examples: int = 200_000) -> SyncState:
-    """Local-step SGD: per round every shard runs ``local_steps`` sequential updates on its own
-    copy of the shared weights, then the copies' changes are summed into the shared weights.
-
-    Round ``r`` gives shard draw ``j`` position ``(r * local_steps + j) mod m``. Blocks of
-    ``block_rounds`` rounds run per task with the exact NumPy kernel. ``local_steps = 1`` is
-    synchronous SGD with one example per shard. ``on_round(r, changes)`` is called after each
-    round listed in ``evaluate_after``.
-    """
-    stops = sorted({r + 1 for r in evaluate_after})
-    return _train_rounds(positions, examples, 0, rounds, 1, local_steps, lr, base, None, 10, stops, on_round, block_rounds,
-                         max_block_examples)
-
-
 def _chunk_trainer(iterations: int, lr: float, l2: float):
     """Full-batch AdaGrad on one chunk of examples, from the chunk's starting weights.
 
@@ -468,8 +406,6 @@ def train_averaged(train: DataFrame, rounds: int = 3, chunk_size: int = 30000, i
     0) from the current weights; a feature's new weight is the mean over the chunks that saw it.
     Returns ``(feature, weight)`` for every feature in the training data.
     """
-    from tessera.session import ship_package
-
     spark = train.sparkSession
     ship_package(spark)
     n = train.count()

@@ -6,10 +6,13 @@ Valid examples have label 1 or -1, equal-length ``index`` and ``value`` and ever
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.learn import LEARNING_RATE, NUM_FEATURES, TEST_FILE, is_usable, is_valid, sigmoid
+from tessera.functions.learn import (LEARNING_RATE, NUM_FEATURES, SHARD_FILES, TEST_FILE, is_usable, is_valid,
+                                     sigmoid)
 from tessera.operators import learn as lr_ops
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import small_rank
@@ -513,22 +516,26 @@ def sync_sgd_learning_curve(spark: SparkSession, folder: str, total_steps: int =
     return curve
 
 
-def local_sgd_rounds(spark: SparkSession, folder: str, rounds: int = 10, local_steps: int = 5) -> DataFrame:
+def local_sgd_rounds(spark: SparkSession, folder: str, rounds: int = 10, local_steps: int = 5,
+                     shards: Sequence[Sequence[int]] = SHARD_FILES) -> DataFrame:
     """Local-step training: per round each shard takes ``local_steps`` sequential steps on its own
-    copy, then the copies' changes are summed. Weights of every feature in a drawn example."""
+    copy, then the copies' changes are summed. Weights of every feature in a drawn example.
+
+    ``shards`` lists the record files of each shard; more shards train on more tasks."""
     ex = _examples(spark, folder)
-    pos = lr_ops.shard_positions(ex)
+    pos = lr_ops.shard_positions(ex, shards)
     return lr_ops.train_local(pos, ex, rounds, local_steps).changes
 
 
-def async_sgd_training(spark: SparkSession, folder: str, rounds: int = 10, local_steps: int = 10) -> DataFrame:
-    """Five shard workers updating shared weights without waiting for each other.
+def async_sgd_training(spark: SparkSession, folder: str, rounds: int = 10, local_steps: int = 10,
+                       shards: Sequence[Sequence[int]] = SHARD_FILES) -> DataFrame:
+    """One worker per shard updating shared weights without waiting for each other.
 
     Run deterministically as rounds of local steps: within a round a shard sees only its own
     updates (stale reads of the others'), and the rounds' changes are summed into the shared
     weights.
     """
-    return local_sgd_rounds(spark, folder, rounds, local_steps)
+    return local_sgd_rounds(spark, folder, rounds, local_steps, shards)
 
 
 def local_sgd_learning_curve(spark: SparkSession, folder: str, total_rounds: int = 51, local_steps: int = 5,

@@ -43,13 +43,12 @@ def test_worked_updates(spark, positions):
     assert abs(deltas[(1, 0, 1)] + 0.019051483) < 1e-8 and abs(deltas[(1, 0, 2)] + 0.009525741) < 1e-8
 
 
-@pytest.mark.parametrize("max_block", [0, 1000])
-def test_worked_training(spark, positions, max_block):
-    one = L.train_sync(positions, positions, 1, 1, max_block_examples=max_block)
+def test_worked_training(spark, positions):
+    one = L.train_sync(positions, positions, 1, 1)
     assert close(weights(one), [1.001824255, 0.980948517, 0.991386386, 1, 1])
-    two = L.train_sync(positions, positions, 2, 1, max_block_examples=max_block)
+    two = L.train_sync(positions, positions, 2, 1)
     assert close(weights(two), [1.001767507, 0.976000705, 0.991386386, 1.005004561, 1])
-    batch2 = L.train_sync(positions, positions, 1, 2, max_block_examples=max_block)
+    batch2 = L.train_sync(positions, positions, 1, 2)
     assert close(weights(batch2), [1.001824255, 0.975948517, 0.991386386, 1.005, 1])
 
 
@@ -193,6 +192,46 @@ def test_learning_curve_log(spark, folder, tmp_out):
                                                        if r.kind == "full")
 
 
+def _heldout_errors(spark, folder, weights, offset, n):
+    """Errors on ``n`` valid test rows from ``offset`` on, wrapping at the end, in plain Python."""
+    ex = L.valid_examples(spark.read.parquet(os.path.join(folder, "click_examples.parquet")).where("file_no = 22"))
+    rows = ex.orderBy("rec_no").collect()
+    wrong = [r.label * sum(weights.get(f, 1.0) * x for f, x in zip(r["index"], r["value"])) <= 0 for r in rows]
+    return sum(wrong[(offset + k) % len(wrong)] for k in range(n))
+
+
+def test_local_learning_curve_counts_errors(spark, small_folder, tmp_out):
+    curve = learn.local_sgd_learning_curve(spark, small_folder, total_rounds=5, local_steps=3, start=2, small_every=2,
+                                           small_n=50, out_dir=tmp_out)
+    ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
+    rows = [(r.shard, r.pos, r.label, list(r["index"]), [float(x) for x in r["value"]])
+            for r in L.shard_positions(ex).join(ex, ["file_no", "rec_no"]).collect()]
+    want = [(i, 50, _heldout_errors(spark, small_folder, _sequential_local(rows, i + 1, 3), 50 * k, 50))
+            for k, i in enumerate((2, 4))]
+    assert [(r.iteration, r.n, r.n_errors) for r in curve.orderBy("iteration").collect()] == want
+
+
+def test_sync_learning_curve_counts_errors(spark, small_folder, tmp_out):
+    curve = learn.sync_sgd_learning_curve(spark, small_folder, total_steps=7, start=3, small_every=3, small_n=60,
+                                          out_dir=tmp_out)
+    ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
+    rows = [(r.shard, r.pos, r.label, list(r["index"]), [float(x) for x in r["value"]])
+            for r in L.shard_positions(ex).join(ex, ["file_no", "rec_no"]).collect()]
+    want = [(i, 60, _heldout_errors(spark, small_folder, _sequential_local(rows, i + 1, 1), 60 * k, 60))
+            for k, i in enumerate((3, 6))]
+    assert [(r.iteration, r.n, r.n_errors) for r in curve.orderBy("iteration").collect()] == want
+
+
+def test_more_shards_than_the_default_train_together(spark, small_folder):
+    shards = [[i] for i in range(22)]
+    ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
+    rows = [(r.shard, r.pos, r.label, list(r["index"]), [float(x) for x in r["value"]])
+            for r in L.shard_positions(ex, shards).join(ex, ["file_no", "rec_no"]).collect()]
+    want = _sequential_local(rows, 2, 3)
+    got = {r.feature: r.weight for r in learn.async_sgd_training(spark, small_folder, 2, 3, shards).collect()}
+    assert set(got) == set(want) and all(abs(got[f] - want[f]) < 1e-9 for f in want)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_click_model_beats_majority(spark, tmp_out, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
