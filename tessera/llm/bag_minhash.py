@@ -14,8 +14,11 @@ Search: registers are grouped into bands, and documents that agree in a band mee
 There each is compared with one leader, not with all others. The leader is the member that meets
 most others over all buckets: the copy with the fewest edits, which most of its family resemble,
 and the same one in many buckets. Links join documents into classes. Those outside the classes of
-their leaders go on to a round with sixteen leaders, then 256, until each has joined one or has led; no pair is
-compared twice, and none within a class. Every comparison is made on the texts themselves.
+their leaders meet sixteen more. In the end all members of a bucket that are still in different classes are
+compared, joined or not, so every link within a bucket counts. Only two bounds spare comparisons, and both
+are exact: distances (1 - similarity) obey the triangle inequality, here over the leader, and counts summed
+over cells of shingles differ by no more than the counts themselves. No pair is compared twice, and none
+within a class. Every comparison is made on the texts themselves.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ from tessera.operators.components import component_labels
 from tessera.session import checkpoint, ship_package
 
 
+#: Cells over which the shingles of a text are counted to rule out pairs.
+CELLS = 256
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -160,19 +167,19 @@ class RecentBags(dict):
         return self[node]
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``node, leader, similar`` for the ``pairs`` (node, leader), compared on their texts (node, text)."""
+def verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``node, leader, similarity`` for the ``pairs`` (node, leader), compared on their texts (node, text)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bags = RecentBags(width)
         for batch in batches:
             nodes, leaders = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            similar = [similarity(bags.of(node, one), bags.of(leader, other)) >= threshold
-                       for node, leader, one, other in zip(nodes, leaders, batch.column(2), batch.column(3))]
-            yield batch.select(["node", "leader"]).append_column("similar", pa.array(similar, pa.bool_()))
+            found = [similarity(bags.of(node, one), bags.of(leader, other))
+                     for node, leader, one, other in zip(nodes, leaders, batch.column(2), batch.column(3))]
+            yield batch.select(["node", "leader"]).append_column("similarity", pa.array(found, pa.float64()))
 
     return (pairs.join(texts, "node")
             .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-            .select("node", "leader", "text", "leader_text").mapInArrow(compare, "node bigint, leader bigint, similar boolean"))
+            .select("node", "leader", "text", "leader_text").mapInArrow(compare, "node bigint, leader bigint, similarity double"))
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -211,6 +218,71 @@ def outside(led: DataFrame, classes: DataFrame) -> DataFrame:
             .filter("NOT joined").drop("joined"))
 
 
+def cell_counts(bag: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The counts of a multiset summed over ``CELLS`` cells of its codes, each at most 255."""
+    return np.minimum(np.bincount((bag[0] % np.uint64(CELLS)).astype(np.int64), bag[1], CELLS), 255).astype(np.uint8)
+
+
+def with_cells(texts: DataFrame, width: int) -> DataFrame:
+    """``node, size, cells`` for the ``texts`` (node, text): the number of shingles and their :func:`cell_counts`."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = Shingler(width)
+        for batch in batches:
+            bags = [shingle(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([int(bag[1].sum()) for bag in bags], pa.int64()),
+                 pa.array([cell_counts(bag).tobytes() for bag in bags], pa.binary())], names=["node", "size", "cells"])
+
+    return texts.select("node", "text").mapInArrow(count, "node bigint, size bigint, cells binary")
+
+
+def may_be_similar(size: int, sizes: np.ndarray, cells: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """False for those ``others`` whose cells alone show that their similarity is below ``threshold``.
+
+    Multisets of sizes a and b whose counts differ by d in all have the similarity (a + b - d) / (a + b + d).
+    """
+    apart = np.abs(others - cells).sum(axis=1, dtype=np.int64)
+    together = sizes + size
+    return together - apart >= (threshold - 1e-9) * (together + apart)
+
+
+def pairs_between_classes(members: DataFrame, classes: DataFrame, cells: DataFrame, threshold: float, place_rows: int = 1000) -> DataFrame:
+    """``node, leader`` for all members of a bucket that are in different ``classes`` and may be similar.
+
+    ``members`` (node, bucket, near) hold the similarity to the first leader of the bucket. Members
+    outside the largest class of their bucket meet all others, which are dealt to places of about
+    ``place_rows``, so a large bucket is spread over many tasks. Pairs that a bound rules out never
+    become rows.
+    """
+    placed = (members.join(classes, "node", "left")
+              .select("node", "bucket", "near", F.coalesce("component", "node").alias("class")))
+    largest = (placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("classes"))
+               .filter("classes > 1").select("bucket", F.col("largest.class").alias("home"), F.ceil(F.col("n") / place_rows).alias("places")))
+    mixed = checkpoint(placed.join(largest, "bucket").join(cells, "node"))
+    columns = ["bucket", "place", "node", "class", "near", "size", "cells"]
+    guests = mixed.filter("class <> home").withColumn("place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("places") - 1)))
+    others = mixed.withColumn("place", F.pmod(F.xxhash64("node"), "places"))
+
+    def meet(guests: pa.Table, others: pa.Table) -> pa.Table:
+        def arrays(table: pa.Table) -> list[np.ndarray]:
+            counts = np.frombuffer(b"".join(table.column("cells").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+            return [*(table.column(name).to_numpy() for name in ("node", "class", "near", "size")), counts]
+
+        ones, twos = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if len(guests) and len(others):
+            nodes, labels, near, sizes, counts = arrays(others)
+            for node, label, similar, size, count in zip(*arrays(guests)):
+                left = np.flatnonzero((labels != label) & (np.abs(near - similar) <= 1 - threshold + 1e-9))
+                left = left[may_be_similar(size, sizes[left], count, counts[left], threshold)]
+                ones.append(np.minimum(nodes[left], node))
+                twos.append(np.maximum(nodes[left], node))
+        return pa.table({"node": np.concatenate(ones), "leader": np.concatenate(twos)})
+
+    return (guests.select(columns).groupBy("bucket", "place").cogroup(others.select(columns).groupBy("bucket", "place"))
+            .applyInArrow(meet, "node bigint, leader bigint").distinct())
+
+
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                          shingle_words: int = 5, bands: int = 24, rows_per_band: int = 5) -> DataFrame:
     """``<id_col>, class_id, class_size, kept, _key`` for each row of ``docs``.
@@ -229,19 +301,26 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "_key")
     texts = checkpoint(docs.select(row_key(id_col, text_col).alias("_key"), text_of(text_col).alias("text"))
                        .join(wanted, "_key").dropDuplicates(["node"]).select("node", "text"))
-    compared = members.select("node", F.col("node").alias("leader"), F.lit(True).alias("similar")).limit(0)
-    classes, leaders = members.select("node", F.col("node").alias("component")).limit(0), 1
-    while not members.isEmpty():
-        led = with_leaders(members, leaders)
-        pairs = (led.filter("class <> leader_class")
-                 .select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
-                 .join(compared, ["node", "leader"], "left_anti"))
-        found = checkpoint(verified(pairs, texts, shingle_words, threshold))
+    compared = members.select("node", F.col("node").alias("leader"), F.lit(1.0).alias("similarity")).limit(0)
+    classes, near, waiting = members.select("node", F.col("node").alias("component")).limit(0), None, members
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal compared, classes
+        found = checkpoint(verified(pairs, texts, shingle_words))
         compared = compared.unionByName(found)
-        if not found.filter("similar").isEmpty():
-            classes = component_labels(compared.filter("similar"), "node", "leader")
-        members = checkpoint(outside(led, classes))
-        leaders *= 16
+        if not found.filter(F.col("similarity") >= threshold).isEmpty():
+            classes = component_labels(compared.filter(F.col("similarity") >= threshold), "node", "leader")
+
+    for leaders in (1, 16):
+        led = with_leaders(waiting, leaders)
+        pair = [F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")]
+        compare(led.filter("class <> leader_class").select(*pair).distinct().join(compared, ["node", "leader"], "left_anti"))
+        if near is None:
+            near = checkpoint(led.select(F.col("node").alias("member"), "bucket", *pair).join(compared, ["node", "leader"], "left")
+                              .select(F.col("member").alias("node"), "bucket", F.coalesce("similarity", F.lit(1.0)).alias("near")))
+        waiting = checkpoint(outside(led, classes))
+    left = pairs_between_classes(near, classes, with_cells(texts, shingle_words), threshold)
+    compare(left.join(compared, ["node", "leader"], "left_anti"))
 
     named = (rows.join(classes.join(nodes.select("node", "bag"), "node").select("bag", "component"), "bag", "left")
              .select("id", "_key", "chars", "row", F.coalesce(F.col("component").cast("string"), "bag").alias("class")))
