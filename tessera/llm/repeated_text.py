@@ -10,7 +10,9 @@ the same context everywhere, all its windows are repeated. Where contexts differ
 a passage or around an edit, they are sorted: a suffix array over the different contexts puts equal
 windows next to each other. A context is cut in two first, by whether its windows reach further to
 the left or to the right of the anchor. Halves that share 132 bytes are sorted together, so a common
-short line does not bring all documents that hold it into one task.
+short line does not bring all documents that hold it into one task. At the edges of a passage that many
+documents share, even those groups grow with the corpus; the windows of a large group are counted by
+their hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import text_of
@@ -116,6 +118,39 @@ def _ranges(mask: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2) - [0, 1]
 
 
+def split_groups(parts: DataFrame, most_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ``parts`` in groups (``shared``) of at most ``most_bytes`` bytes, and those in larger ones."""
+    large = F.broadcast(parts.groupBy("shared").agg(F.sum(F.octet_length("part")).alias("bytes"))
+                        .filter(F.col("bytes") > most_bytes).select("shared"))
+    return parts.join(large, "shared", "left_anti"), parts.join(large, "shared", "left_semi")
+
+
+def count_windows(parts: DataFrame, length: int) -> DataFrame:
+    """``key, context, low, high``: the runs of window starts in ``parts`` whose window occurs twice.
+
+    Equal windows are always in parts of the same group, so counting them over all ``parts`` is exact.
+    """
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
+                texts = some.column(4).to_pylist()
+                counts = np.array([len(text) - length + 1 for text in texts])
+                row = pa.array(np.repeat(np.arange(len(texts)), counts))
+                start = np.concatenate([np.arange(n) for n in counts]) + np.repeat(some.column(3).to_numpy(), counts)
+                hashes = [hashlib.blake2b(text[i:i + length], digest_size=16).digest() for text, n in zip(texts, counts) for i in range(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(some.column(k).take(row) for k in range(3)), pa.array(start.astype(np.int32)), pa.array(hashes, pa.binary())],
+                    names=["key", "context", "n", "start", "window"])
+
+    found = parts.select("key", "context", "n", "skip", "part").mapInArrow(
+        windows, "key bigint, context bigint, n int, start int, window binary")
+    twice = found.groupBy("window").agg(F.sum("n").alias("times")).filter("times > 1").select("window")
+    place = F.row_number().over(Window.partitionBy("key", "context").orderBy("start"))
+    return (found.join(twice, "window").withColumn("run", F.col("start") - place).groupBy("key", "context", "run")
+            .agg(F.min("start").alias("low"), F.max("start").alias("high")).drop("run"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
                    bucket_bytes: int = 2_000_000) -> DataFrame:
     """One row per row of ``docs`` with what is left after repeated passages are removed.
@@ -193,9 +228,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .append_column("low", pa.array(low, pa.int32())).append_column("high", pa.array(high, pa.int32())))
 
     parts = materialize(parts, "contexts")
-    buckets = max(1, -(-(parts.agg(F.sum(F.octet_length("part"))).first()[0] or 0) // bucket_bytes))
-    sorted_parts = (parts.withColumn("bucket", F.pmod(F.xxhash64("shared"), F.lit(buckets))).groupBy("bucket")
-                    .applyInArrow(sort_parts, "key bigint, context bigint, low int, high int"))
+    small, large = split_groups(parts, bucket_bytes)
+    buckets = max(1, -(-(small.agg(F.sum(F.octet_length("part"))).first()[0] or 0) // bucket_bytes))
+    sorted_parts = (small.withColumn("bucket", F.pmod(F.xxhash64("shared"), F.lit(buckets))).groupBy("bucket")
+                    .applyInArrow(sort_parts, "key bigint, context bigint, low int, high int")
+                    .unionByName(count_windows(large, length)))
 
     everywhere = marked.filter("alike").select("doc", F.col("first").alias("low"), (F.col("first") + F.col("more")).alias("high"))
     somewhere = (marked.filter("NOT alike").join(sorted_parts, ["key", "context"])
