@@ -20,9 +20,10 @@ from tessera.session import ship_package
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "address", "account")
+#: Words before a colon or an equals sign that introduce a credential, which may have no digit.
+CREDENTIAL_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey")
 #: Words before a colon or an equals sign that introduce an account number or a credential.
-ACCOUNT_CUES = ("account", "acct", "iban", "konto", "compte", "cuenta", "password", "passwd", "token", "secret",
-                "api_key", "apikey")
+ACCOUNT_CUES = ("account", "acct", "iban", "konto", "compte", "cuenta", *CREDENTIAL_CUES)
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,7 +33,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 _USER_AND_HOST = re.compile(r"[^\s/?#@:]+(?::[^\s/?#@]*)?@[^\s/?#@\"'<>]+")
-_ACCOUNT = re.compile(r"\s{0,3}[:=]\s{0,3}[\"']?((?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{6,})")
+_AFTER_CUE = re.compile(r"[\"']?(?:[\s_-]{0,3}(?:number|num|no|nr)\b\.?[\"']?)?\s{0,3}[:=]\s{0,3}[\"']?", re.IGNORECASE)
+_ACCOUNT = re.compile(r"(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{6,}")
+_CREDENTIAL = re.compile(r"[A-Za-z0-9_-]{6,}")
+_GROUPED_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3}\b)?")
 
 
 def luhn(digits: str) -> bool:
@@ -42,6 +46,25 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(map(int, even))) % 10 == 0
 
 
+def grouped_iban_end(text: str, start: int) -> int | None:
+    """Where an IBAN printed in groups of four ends: at the first group with which its check digits are right."""
+    if m := _GROUPED_IBAN.match(text, start):
+        groups = m[0].split(" ")
+        for n in range(4, len(groups) + 1):
+            iban = "".join(groups[:n])
+            if 15 <= len(iban) <= 34 and int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1:
+                return start + len(iban) + n - 1
+    return None
+
+
+def account_end(text: str, start: int, cue: str) -> int | None:
+    """Where the account number or credential at ``start`` ends, if there is one."""
+    if end := grouped_iban_end(text, start):
+        return end
+    m = (_CREDENTIAL if cue.lower() in CREDENTIAL_CUES else _ACCOUNT).match(text, start)
+    return m.end() if m else None
+
+
 def automaton():
     import ahocorasick
 
@@ -98,9 +121,10 @@ def find_spans(text: str, anchors) -> list[tuple[int, int, int]]:
                 start -= 1
             if start < at and (m := _USER_AND_HOST.match(text, at + 3)):
                 spans.append((start, 4, m.end()))
-        elif at >= account and (m := _ACCOUNT.match(text, last + 1)):
-            account = m.end()
-            spans.append((m.start(1), 5, account))
+        elif (at >= account and (m := _AFTER_CUE.match(text, last + 1))
+              and (end := account_end(text, m.end(), text[at:last + 1]))):
+            account = end
+            spans.append((m.end(), 5, account))
     return sorted(spans)
 
 
