@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bag_minhash import find_near_duplicates
+from tessera.llm.block_anchors import remove_repeated_words
 from tessera.llm.block_naming import name_documents
 from tessera.llm.lattice_lm import score_documents
 from tessera.llm.line_labels import label_lines
+from tessera.llm.middle_filling import fill_in_middle, restored_text
 from tessera.llm.mixing import mix_sources
 from tessera.llm.packing import pack_documents
+from tessera.llm.pair_maxscore import rank_documents
 from tessera.llm.pairwise_quality import rank_quality
 from tessera.llm.pii import find_personal_data
 from tessera.llm.repeated_text import remove_repeats
@@ -85,3 +88,21 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy class of every document and the one that stays of each class."""
     return find_near_duplicates(read_table(spark, folder, "documents")).drop("_key")
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when passages of 13 words or more that an earlier document has are removed."""
+    left = remove_repeated_words(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to see where its passages are."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with checksums of the output and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
