@@ -28,8 +28,9 @@ from tessera.session import ship_package
 _LAST = 2 ** 63 - 1
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _SLICE_BYTES = 2_000_000
-#: Text bytes per bucket; about a sixth as many hashes.
+#: Text bytes per bucket, about a sixth as many hashes; and the fewest buckets, which keep all cores busy on small inputs.
 _BUCKET_BYTES = 50_000_000
+_LEAST_BUCKETS = 24
 
 
 class Words:
@@ -185,7 +186,7 @@ def extend_hits(hits: DataFrame, block: int, window: int, buckets: int) -> DataF
                 # All but the smallest document of the slice are settled; that one asks the other slices.
                 settled = _repeated(key, ids[a:b][text])
                 bucket = np.where(settled, buckets + int(docs[a]) % buckets, (other % np.uint64(buckets)).astype(np.int64))
-                yield _deal(bucket, docs[a:b][text], key=key, id=ids[a:b][text], start=(at - words.first[text]).astype(np.int32))
+                yield _deal(bucket, docs[a:b][text], key=np.where(settled, np.uint64(0), key), id=ids[a:b][text], start=(at - words.first[text]).astype(np.int32))
 
     def answer(table: pa.Table) -> pa.Table:
         doc, key, ids, start = _entries(table, key=np.uint64, id=np.int64, start=np.int32)
@@ -216,7 +217,7 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(_LAST)).alias("id"), F.encode(text_of(text_col), "UTF-8").alias("text"))
     rows = rows.select("id", F.xxhash64("id", "text").alias("doc"), "text")
-    buckets = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES))
+    buckets = max(_LEAST_BUCKETS, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES))
     block = (window + 1) // 2
     hits = rows.join(_collected(probe_blocks(rows, block, buckets)), "doc").select("id", "doc", "text", "found")
     starts = _collected(extend_hits(hits, block, window, 4 * buckets))

@@ -68,10 +68,11 @@ def test_repeated_words_equal_brute_force(docs):
 
 
 def test_repeats_across_slices_are_found(docs, monkeypatch):
-    """Many small slices and buckets give the result of one."""
+    """Many small slices and buckets give the same result."""
     from tessera.llm import block_anchors
     want = sorted(map(tuple, remove_repeated_words(docs).collect()), key=repr)
-    monkeypatch.setattr(block_anchors, "_BUCKET_BYTES", 5000)
+    monkeypatch.setattr(block_anchors, "_BUCKET_BYTES", 3000)
+    monkeypatch.setattr(block_anchors, "_SLICE_BYTES", 2000)
     assert sorted(map(tuple, remove_repeated_words(docs.repartition(17)).collect()), key=repr) == want
 
 
