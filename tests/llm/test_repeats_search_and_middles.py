@@ -72,7 +72,6 @@ def test_repeats_across_slices_are_found(docs, monkeypatch):
     from tessera.llm import block_anchors
     want = sorted(map(tuple, remove_repeated_words(docs).collect()), key=repr)
     monkeypatch.setattr(block_anchors, "_BUCKET_BYTES", 3000)
-    monkeypatch.setattr(block_anchors, "_SLICE_BYTES", 2000)
     assert sorted(map(tuple, remove_repeated_words(docs.repartition(17)).collect()), key=repr) == want
 
 
