@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint
+from tessera.session import checkpoint, materialize
 
 
 def _to_smallest(links: DataFrame, only_smaller: bool) -> DataFrame:
@@ -43,3 +43,20 @@ def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
         before = state
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def components(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component, n_vertices)`` for every id: the smallest id it is linked to, and how many are.
+
+    The few components that hold a thousandth of all ids or more get their size from a broadcast table, so that
+    a giant one isn't joined in one task.
+    """
+    linked = component_labels(edges, "src", "dst")
+    labels = materialize(ids.join(linked.withColumnRenamed("node", "id"), "id", "left")
+                         .select("id", F.coalesce("component", "id").alias("component")), "components")
+    sizes = materialize(labels.groupBy("component").agg(F.count("*").alias("n_vertices")), "component-sizes")
+    total = sizes.agg(F.sum("n_vertices")).first()[0] or 0
+    large = F.col("n_vertices") * 1000 >= total
+    giants = labels.join(F.broadcast(sizes.where(large)), "component")
+    others = labels.join(F.broadcast(sizes.where(large).select("component")), "component", "left_anti")
+    return giants.unionByName(others.join(sizes.where(~large), "component")).select("id", "component", "n_vertices")

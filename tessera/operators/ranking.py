@@ -45,3 +45,19 @@ def small_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     """``row_number`` for inputs already bounded in size, such as a top-k result."""
     window = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
+
+
+def running_sums(df: DataFrame, order: str, values: Sequence[str]) -> DataFrame:
+    """Add ``<value>_before`` for each of ``values``: its sum over all rows with a smaller ``order``.
+
+    ``order`` must be distinct. Rows are sorted in parallel; only one row per partition passes through a single
+    task, to add up what lies before each partition.
+    """
+    parted = checkpoint(df.orderBy(order).withColumn("_part", F.spark_partition_id()))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parted.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = totals.select("_part", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}") for v in values])
+    summed = parted.join(F.broadcast(offsets), "_part")
+    return summed.select(*df.columns, *[(F.col(f"_{v}") + F.coalesce(F.sum(v).over(within), F.lit(0))).alias(f"{v}_before")
+                                        for v in values])

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import pagerank as pr
+from tessera.operators import triangles
+from tessera.operators.components import components
 from tessera.operators.graph import (aggregate_messages, degrees, endpoint_ids, parse_edge_lines,
                                      parse_vertex_lines, triplets, valid_edges, vertex_attributes,
                                      vertex_table, vertex_table_parsed, word_counts)
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import small_rank
-from tessera.session import job_dir
-from tessera.sources.graph import write_line_rejects, write_rank_report, write_average_report
+from tessera.session import job_dir, materialize
+from tessera.sources.graph import (graph_lines, write_average_report, write_line_rejects, write_rank_report,
+                                   write_vertex_report)
 from tessera.sources.tables import edge_lines, vertex_lines
 
 # Parsing of both files in SQL, shared by the statements below.
@@ -157,6 +160,21 @@ def pagerank_edge_list_sql(iterations: int = 10) -> str:
                          "id, rank, CAST(out_degree AS BIGINT) AS out_degree")
 
 
+def pagerank_edge_list_resume_check_sql(iterations: int = 10, stop: int = 5) -> str:
+    """Ranks after ``stop`` and after all steps in SQL, for tests."""
+    ctes = _pagerank_ctes(_EDGE_LIST_CTE, "SELECT src AS id FROM ev UNION SELECT dst FROM ev", iterations)
+    return f"WITH {ctes} SELECT r.id, s.rank AS saved_rank, r.rank FROM ranks r JOIN r{stop} s ON r.id = s.id"
+
+
+TRIANGLE_COUNTS_SQL = f"""WITH {_EDGE_LIST_CTE},
+pairs AS (SELECT DISTINCT src AS a, dst AS b FROM ev WHERE src <> dst UNION SELECT DISTINCT dst, src FROM ev WHERE src <> dst),
+ids AS (SELECT src AS id FROM ev UNION SELECT dst FROM ev),
+n AS (SELECT a AS id, count(*) AS n FROM pairs GROUP BY a),
+t AS (SELECT x.a AS id, count(*) // 2 AS n FROM pairs x JOIN pairs y ON x.b = y.a JOIN pairs z ON y.b = z.a AND z.b = x.a GROUP BY x.a)
+SELECT ids.id, CAST(coalesce(n.n, 0) AS BIGINT) AS n_neighbors, CAST(coalesce(t.n, 0) AS BIGINT) AS n_triangles
+FROM ids LEFT JOIN n ON ids.id = n.id LEFT JOIN t ON ids.id = t.id"""
+
+
 def pagerank_word_graph_sql(iterations: int = 10) -> str:
     """PageRank on the word graph in SQL, for tests."""
     prefix = _GRAPH_SQL.strip()
@@ -375,6 +393,60 @@ def pagerank_convergence(spark: SparkSession, folder: str, iterations: int = 30)
     return pr.convergence(endpoint_ids(edges), edges, iterations)
 
 
+def pagerank_edge_list_resume_check(spark: SparkSession, folder: str, iterations: int = 10, stop: int = 5,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Ranks of a run that ended after step ``stop`` and of the run that resumed it: ``(id, saved_rank, rank)``.
+
+    The state between the runs is the table of ranks under ``<out>/ranks``, named by its step.
+    """
+    store = StepStore(spark, f"{out_dir or job_dir(spark, 'pagerank-resumed')}/ranks")
+    edges = valid_edges(_edge_list(spark, folder))
+    ids = endpoint_ids(edges)
+    first = pr.pagerank(ids, edges, stop, store=store, save_every=max(stop, 1))
+    saved = store.load(stop) if stop > 0 else store.save(first.select("id", "rank"), 0)
+    resumed = pr.pagerank(ids, edges, iterations, store=store, save_every=max(iterations, 1))
+    return saved.select("id", F.col("rank").alias("saved_rank")).join(resumed.select("id", "rank"), "id")
+
+
+def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbours of every vertex of the edge list and the triangles through it: ``(id, n_neighbors, n_triangles)``."""
+    edges = valid_edges(_edge_list(spark, folder))
+    return triangles.triangle_counts(endpoint_ids(edges), edges)
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The connected part of the word graph that every vertex belongs to, and its size."""
+    pv, pe = _graph_parts(spark, folder)
+    edges = valid_edges(pe)
+    ids = vertex_attributes(pv).select("id").unionByName(endpoint_ids(edges)).distinct()
+    return components(ids, edges)
+
+
+def word_graph_report(spark: SparkSession, vertex_path: str, edge_path: str, iterations: int = 10,
+                      out_dir: str | None = None) -> DataFrame:
+    """All word-graph results from a vertex and an edge file: ``(id, n_words, out_degree, avg_words, rank)``.
+
+    Either path may be a file or a folder of files. Word counts, degrees and the mean word count of a
+    vertex's in-neighbours come from lines split at single spaces; ranks come from the same edge file read as a
+    plain edge list. An id that only one reading finds has nulls for the other. Writes the report as text
+    under ``<out>/report`` and quarantines lines that can't be parsed under ``<out>/rejects``.
+    """
+    out = out_dir or job_dir(spark, "word-graph-report")
+    parsed_vertices = parse_vertex_lines(graph_lines(spark, vertex_path))
+    lines = graph_lines(spark, edge_path)
+    parsed_edges = parse_edge_lines(lines)
+    write_line_rejects(parsed_vertices, parsed_edges, f"{out}/rejects")
+    vertices = vertex_table_parsed(parsed_vertices, parsed_edges).select("id", "n_words", "out_degree")
+    sources = vertices.where(F.col("n_words").isNotNull()).select(F.col("id").alias("src"), "n_words")
+    averages = aggregate_messages(valid_edges(parsed_edges), sources, F.col("n_words"), F.avg("msg").alias("avg_words"))
+    listed = valid_edges(parse_edge_lines(lines, whitespace=True, skip_comments=True))
+    ranks = pr.pagerank(endpoint_ids(listed), listed, iterations).select("id", "rank")
+    report = vertices.join(averages, "id", "left").join(ranks, "id", "full")
+    report = materialize(report.select("id", "n_words", "out_degree", "avg_words", "rank"), "word-graph-report")
+    write_vertex_report(report, f"{out}/report")
+    return report
+
+
 def top_pagerank_vertices(spark: SparkSession, folder: str, iterations: int = 10, k: int = 20) -> DataFrame:
     """The ``k`` highest-ranked vertices of the edge list, with their in-degree.
 

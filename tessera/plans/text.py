@@ -11,7 +11,7 @@ from tessera.operators.anagrams import (anagram_counts, anagram_groups, rank_gro
 from tessera.operators.ranking import small_rank
 from tessera.session import job_dir, path_exists
 from tessera.sources.tables import text_lines
-from tessera.sources.text import read_groups, write_groups
+from tessera.sources.text import read_groups, read_ranked_lines, write_groups
 
 # Tokens and signatures in SQL, shared by the statements below.
 _TOKENS_SQL = """
@@ -101,6 +101,13 @@ def anagram_sorter(spark: SparkSession, folder: str, out_dir: str | None = None)
     return ranked.select("rank", "signature", "n_words", "words")
 
 
+def anagram_ranked_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The lines of the ranked group file of :func:`anagram_sorter`, read back: ``(position, text)``."""
+    out = out_dir or job_dir(spark, "anagrams")
+    anagram_sorter(spark, folder, out)
+    return read_ranked_lines(spark, f"{out}/final")
+
+
 def token_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every distinct token and the number of rows containing it.
 

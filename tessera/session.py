@@ -114,11 +114,12 @@ def materialize_at(df: DataFrame, name: str = "table") -> tuple[DataFrame, str]:
 
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder this run wrote with :func:`materialize_at` once nothing reads it any more."""
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     fs.delete(jpath, True)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as that file system's object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -129,25 +130,25 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly inside ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):
         return []
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which exists, is a folder."""
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.getFileStatus(jpath).isDirectory())
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically enough for a progress marker (write, then rename)."""
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + uuid.uuid4().hex[:8])
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
@@ -161,7 +162,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a marker written by :func:`write_marker`, or None when absent."""
     if not path_exists(spark, path):
         return None
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     stream = fs.open(jpath)
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -187,7 +188,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, fname)
                     zf.write(full, os.path.relpath(full, os.path.dirname(_PACKAGE_DIR)))
     shared = f"{job_dir(spark, 'package')}/tessera.zip"
-    fs, target = _hadoop_path(spark, shared)
+    fs, target = hadoop_path(spark, shared)
     fs.copyFromLocalFile(sc._jvm.org.apache.hadoop.fs.Path("file://" + archive), target)
     sc.addPyFile(shared)
     sc._tessera_shipped = True

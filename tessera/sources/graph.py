@@ -5,29 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import parse_edge_lines, parse_vertex_lines, valid_edges, vertex_attributes
+from tessera.sources.text import read_lines
 
 
-def _numbered(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file with a stable line identity (file and position)."""
-    return (spark.read.text(path)
-            .withColumn("line_no", F.monotonically_increasing_id())
-            .select("line_no", "value"))
+def graph_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, value)``: the lines of a vertex or edge file, or of a folder of them, for the line parsers.
 
-
-def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
-    """An edge-list file: ``src dst`` separated by whitespace; empty and ``#`` lines skipped."""
-    return valid_edges(parse_edge_lines(_numbered(spark, path), whitespace=True, skip_comments=True))
-
-
-def read_vertices(spark: SparkSession, path: str) -> DataFrame:
-    """A vertex file ``id w1,w2,...`` as ``(id, words, n_words, n_lines)``, repeated ids merged."""
-    return vertex_attributes(parse_vertex_lines(_numbered(spark, path)))
-
-
-def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """An edge file ``src dst`` (single space) as ``(line_no, src, dst, attr)``."""
-    return valid_edges(parse_edge_lines(_numbered(spark, path)))
+    ``line_no`` tells lines apart; it isn't consecutive.
+    """
+    return read_lines(spark, path).select(F.col("line").alias("line_no"), "value")
 
 
 def write_line_rejects(parsed_vertices: DataFrame | None, parsed_edges: DataFrame | None, path: str) -> None:
@@ -57,3 +43,9 @@ def write_average_report(averages: DataFrame, path: str) -> None:
     line = F.concat(F.lit("Vertex "), F.col("id").cast("string"), F.lit(" has an average of "),
                     F.col("avg_words").cast("string"), F.lit(" words in its neighborhood"))
     averages.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+def write_vertex_report(report: DataFrame, path: str) -> None:
+    """One line per vertex: its columns in order, separated by tabs, unknown ones empty."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in report.columns]
+    report.select(F.concat_ws("\t", *fields).alias("value")).write.mode("overwrite").text(path)

@@ -6,24 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import signature
+from tessera.operators.ranking import global_rank
+from tessera.session import checkpoint, hadoop_path, is_folder
+
+
+#: A byte order mark. Readers drop one at the start of a file, so a text that begins with it needs a second.
+_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file or folder as ``value`` (newline-delimited)."""
-    return spark.read.text(path)
+    """The lines of a text file, or of all files under a folder: ``(file_name, value, split, line)``.
+
+    A line ends at a newline, a carriage return or both together; nothing else ends or trims it, except that a
+    byte order mark at a file's start goes. ``file_name`` is relative to the folder. Large files are
+    read in splits; ``(split, line)`` orders a file's lines without being consecutive.
+    """
+    fs, root = hadoop_path(spark, path)
+    base = fs.getFileStatus(root).getPath()
+    folder = base.toUri().getPath().rstrip("/") + "/" if is_folder(spark, path) else base.getParent().toUri().getPath().rstrip("/") + "/"
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    start = F.locate(folder, full) + len(folder)
+    return (spark.read.option("recursiveFileLookup", "true").text(path)
+            .select(F.substring(full, start, F.length(full)).alias("file_name"), "value",
+                    F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")))
+
+
+def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(position, text)``: the numbered lines of a ranked group file, from 1."""
+    lines = checkpoint(read_lines(spark, path))
+    ranked = global_rank(lines, [F.col("file_name").asc(), F.col("split").asc(), F.col("line").asc()], rank_col="position")
+    return ranked.select("position", F.col("value").alias("text"))
 
 
 def write_groups(groups: DataFrame, path: str, ranked: bool = False) -> None:
     """Write one line per group, its members joined by tabs (no trailing tab).
 
     Unranked output is written in parallel, one file per partition. Ranked output is one file
-    in rank order, sorted inside its only partition.
+    in rank order, sorted inside its only partition. A file whose first member starts with a byte order mark
+    gets another one before it, for the reader to drop.
     """
-    lines = groups.select(F.array_join("words", "\t").alias("value"), *(["rank"] if ranked else []))
     if ranked:
-        lines.repartition(1).sortWithinPartitions("rank").select("value").write.mode("overwrite").text(path)
-    else:
-        lines.write.mode("overwrite").text(path)
+        groups = groups.repartition(1).sortWithinPartitions("rank")
+    line = F.array_join("words", "\t")
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    groups.select(F.when(first & line.startswith(_MARK), F.concat(F.lit(_MARK), line)).otherwise(line).alias("value")) \
+        .write.mode("overwrite").text(path)
 
 
 def read_groups(spark: SparkSession, path: str) -> DataFrame:

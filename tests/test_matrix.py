@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import matrix as mx
+from tessera.operators.singular_values import singular_values
 from tessera.plans import matrix
 from tests.conftest import assert_same, duck, spark_rows
 
@@ -95,3 +96,27 @@ def test_random_blocks_depend_only_on_position(spark):
     assert one == two and len(one) == 9
     values = np.concatenate([np.array(r[4]) for r in one])
     assert values.size == 100 and values.min() >= 0 and values.max() < 1
+
+
+@pytest.mark.parametrize("values", [[9, 9, 9, 5, 5, 0.01, 0.001], [3.0], [4, 4, 4, 4, 4, 4, 4, 3.999], [1000, 1, 1]])
+def test_singular_values_with_repeats_and_fewer_than_asked(spark, values):
+    rng = np.random.default_rng(7)
+    left, right = (np.linalg.qr(rng.standard_normal((40, len(values))))[0] for _ in range(2))
+    full = left @ np.diag(values) @ right.T
+    cells = [(i, j * 200, float(full[i, j])) for i in range(40) for j in range(40)]  # columns over several blocks
+    got = singular_values(spark.createDataFrame(cells + cells[:5] + [(50, 3, None)], "i bigint, j bigint, v double"), 6)
+    assert got == pytest.approx(sorted(values, reverse=True)[:6], rel=1e-3)
+
+
+def test_singular_values_of_nothing(spark):
+    assert singular_values(spark.createDataFrame([(1, 2, None), (3, 3, 0.0)], "i bigint, j bigint, v double"), 5) == []
+
+
+def test_singular_values_equal_numpy(spark, folder, odd_folder):
+    for place in (folder, odd_folder):
+        cells = duck(place).execute("SELECT DISTINCT i, j, v FROM matrix_cells WHERE v IS NOT NULL").fetchnumpy()
+        full = np.zeros([max(cells["i"].max(), cells["j"].max()) + 1] * 2)
+        full[cells["i"], cells["j"]] = cells["v"]
+        want = np.linalg.svd(full, compute_uv=False)[:5]
+        got = [r.singular_value for r in matrix.matrix_singular_values(spark, place).orderBy("rank").collect()]
+        assert got == pytest.approx(want.tolist(), rel=1e-3)
