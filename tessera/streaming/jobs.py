@@ -1,8 +1,7 @@
 """Streaming jobs: anagram counts, vertex degrees, held-out error and record-file ingest.
 
 Each job reads its table as a stream of files (in any order and batch size), drops rows
-delivered twice, turns every micro-batch into additive partials with the batch operators and
-returns the final result over everything processed so far. Rerunning with the same
+delivered twice and returns the final result over everything processed so far. Rerunning with the same
 ``state_dir`` continues where the previous run stopped.
 """
 
@@ -11,21 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import signature
 from tessera.operators import learn as lr_ops
-from tessera.operators.anagrams import spelling_counts
-from tessera.operators.graph import degrees, parse_edge_lines, valid_edges
-from tessera.sources.records import decode_records, frame_rejects, valid_frames
+from tessera.operators.anagrams import tokenize
+from tessera.operators.graph import parse_edge_lines
+from tessera.sources.records import decode_records, valid_frames
 from tessera.sources.tables import model_weights
-from tessera.streaming.batch_log import (batch_ids, compact, job_paths, read_log, run_until_caught_up, table_stream,
-                                        write_batch)
-
-# Compact a partial log once it holds this many micro-batch folders.
-COMPACT_AFTER = 16
-
-
-def _maybe_compact(spark: SparkSession, log: str, schema: str, last: int | None, keys=None, sums=None) -> None:
-    if last is not None and len(batch_ids(spark, log)) >= COMPACT_AFTER:
-        compact(spark, log, schema, last, keys, sums)
+from tessera.streaming.runs import append_rows, keep_totals, state_root, table_stream
 
 
 def stream_anagram_counts(spark: SparkSession, folder: str, state_dir: str | None = None,
@@ -34,19 +25,11 @@ def stream_anagram_counts(spark: SparkSession, folder: str, state_dir: str | Non
 
     A line delivered again with the same ``(file_name, byte_offset)`` counts once.
     """
-    checkpoint, log = job_paths(spark, "stream-anagrams", state_dir)
+    root = state_root(spark, "stream-anagrams", state_dir)
     lines = table_stream(spark, folder, "text_lines", max_files_per_trigger).dropDuplicates(["file_name", "byte_offset"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spelling_counts(batch), log, batch_id)
-
-    last = run_until_caught_up(lines, process, checkpoint, "stream_anagram_counts")
-    schema = "token string, n bigint, signature string"
-    _maybe_compact(spark, log, schema, last, ["signature", "token"], ["n"])
-    parts = read_log(spark, log, schema)
-    spellings = parts.groupBy("signature", "token").agg(F.sum("n").alias("n"))
-    return spellings.groupBy("signature").agg(F.sum("n").cast("bigint").alias("n_words"),
-                                               F.count("*").alias("n_spellings"))
+    counts = keep_totals(tokenize(lines).groupBy("token").agg(F.count("*")), f"{root}/checkpoint", "token string", "n bigint")
+    return counts.groupBy(signature("token").alias("signature")).agg(F.sum("n").cast("bigint").alias("n_words"),
+                                                                     F.count("*").alias("n_spellings"))
 
 
 def stream_out_degrees(spark: SparkSession, folder: str, state_dir: str | None = None,
@@ -54,24 +37,18 @@ def stream_out_degrees(spark: SparkSession, folder: str, state_dir: str | None =
     """Out- and in-degree of every id over edge lines arriving as a stream.
 
     A line delivered again with the same ``line_no`` counts once; invalid lines are quarantined
-    per micro-batch under ``<state>/rejects``.
+    with their reason in the table ``<state>/rejects``.
     """
-    checkpoint, log = job_paths(spark, "stream-degrees", state_dir)
-    rejects = log.rsplit("/", 1)[0] + "/rejects"
-    lines = table_stream(spark, folder, "edge_lines", max_files_per_trigger).dropDuplicates(["line_no"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_edge_lines(batch).persist()
-        write_batch(parsed.where(F.col("reason").isNotNull()).select("line_no", "value", "reason"), rejects, batch_id)
-        write_batch(degrees(valid_edges(parsed)), log, batch_id)
-        parsed.unpersist()
-
-    last = run_until_caught_up(lines, process, checkpoint, "stream_out_degrees")
-    schema = "id bigint, out_degree bigint, in_degree bigint"
-    _maybe_compact(spark, log, schema, last, ["id"], ["out_degree", "in_degree"])
-    parts = read_log(spark, log, schema)
-    return parts.groupBy("id").agg(F.sum("out_degree").cast("bigint").alias("out_degree"),
-                                   F.sum("in_degree").cast("bigint").alias("in_degree"))
+    root = state_root(spark, "stream-degrees", state_dir)
+    parsed = parse_edge_lines(table_stream(spark, folder, "edge_lines", max_files_per_trigger))
+    rejects = parsed.where(F.col("reason").isNotNull()).select("line_no", "value", "reason").dropDuplicates(["line_no"])
+    append_rows(rejects, f"{root}/rejects-checkpoint", f"{root}/rejects")
+    edges = parsed.where(F.col("reason").isNull()).dropDuplicates(["line_no"])
+    ends = edges.select(F.inline(F.array(F.struct(F.col("src").alias("id"), F.lit(True).alias("out")),
+                                         F.struct(F.col("dst").alias("id"), F.lit(False).alias("out")))))
+    totals = keep_totals(ends.groupBy("id", "out").agg(F.count("*")), f"{root}/checkpoint", "id bigint, out boolean", "n bigint")
+    return totals.groupBy("id").agg(*[F.coalesce(F.sum(F.when(end, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
+                                      for end, name in ((F.col("out"), "out_degree"), (~F.col("out"), "in_degree"))])
 
 
 def stream_heldout_error(spark: SparkSession, folder: str, state_dir: str | None = None,
@@ -81,46 +58,26 @@ def stream_heldout_error(spark: SparkSession, folder: str, state_dir: str | None
     A row delivered again with the same ``(file_no, rec_no)`` counts once. The model is the
     fixed ``model_weights`` table (1.0 where absent).
     """
-    checkpoint, log = job_paths(spark, "stream-heldout", state_dir)
-    snapshot = model_weights(spark, weights_folder or folder).select(
-        "feature", F.col("weight").cast("double").alias("weight"))
+    root = state_root(spark, "stream-heldout", state_dir)
     examples = table_stream(spark, folder, "click_examples", max_files_per_trigger).dropDuplicates(["file_no", "rec_no"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        scored = lr_ops.predictions(lr_ops.margins(lr_ops.valid_examples(batch), ["file_no", "rec_no"], snapshot))
-        write_batch(scored.groupBy("file_no").agg(F.count("*").alias("n"), F.count_if("is_error").alias("n_errors")),
-                    log, batch_id)
-
-    last = run_until_caught_up(examples, process, checkpoint, "stream_heldout_error")
-    schema = "file_no int, n bigint, n_errors bigint"
-    _maybe_compact(spark, log, schema, last, ["file_no"], ["n", "n_errors"])
-    parts = read_log(spark, log, schema)
-    totals = parts.groupBy("file_no").agg(F.sum("n").cast("bigint").alias("n"),
-                                          F.sum("n_errors").cast("bigint").alias("n_errors"))
-    return totals.withColumn("error_pct", 100.0 * F.col("n_errors") / F.col("n"))
+    margins = lr_ops.margins(lr_ops.valid_examples(examples), ["file_no", "rec_no"], model_weights(spark, weights_folder or folder))
+    scored = keep_totals(margins, f"{root}/checkpoint", "file_no int, rec_no bigint, label bigint",
+                         "margin double, n_features bigint, n_unknown bigint")
+    scored = lr_ops.predictions(scored.withColumn("margin", F.coalesce("margin", F.lit(0.0))))
+    return scored.groupBy("file_no").agg(F.count("*").alias("n"), F.count_if("is_error").alias("n_errors"),
+                                         (100.0 * F.count_if("is_error") / F.count("*")).alias("error_pct"))
 
 
 def stream_record_ingest(spark: SparkSession, folder: str, state_dir: str | None = None,
                          max_files_per_trigger: int = 1000) -> DataFrame:
     """Decode record files as they arrive and append the examples to a table.
 
-    A file arriving again under the same path contributes once. Bad frames and cut-off tails are
-    quarantined per micro-batch under ``<state>/rejects``. Returns the example table so far.
+    A file arriving again under the same path contributes once. All decoded frames are in ``<state>/frames``, bad ones
+    and cut-off tails with their status. Returns the examples so far.
     """
-    checkpoint, log = job_paths(spark, "stream-records", state_dir)
-    rejects = log.rsplit("/", 1)[0] + "/rejects"
+    root = state_root(spark, "stream-records", state_dir)
     files = table_stream(spark, folder, "record_files", max_files_per_trigger).dropDuplicates(["path"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch).persist()
-        write_batch(frame_rejects(decoded), rejects, batch_id)
-        write_batch(valid_frames(decoded), log, batch_id)
-        decoded.unpersist()
-
-    last = run_until_caught_up(files, process, checkpoint, "stream_record_ingest")
-    schema = "path string, file_no int, rec_no bigint, label bigint, index array<bigint>, value array<float>"
-    _maybe_compact(spark, log, schema, last)
-    return read_log(spark, log, schema)
+    return valid_frames(append_rows(decode_records(files), f"{root}/checkpoint", f"{root}/frames"))
 
 
 # Final results stated in SQL over the whole tables, for tests (each key is delivered once there).

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from tessera.plans import learn, records, text
+from tessera.plans import graph, learn, records, text
 from tessera.streaming import jobs
 from tests.conftest import spark_rows
 
@@ -82,22 +85,31 @@ def test_table_of_several_files_gives_the_batch_result(spark, small_folder, tmp_
         assert rows and rows == spark_rows(job(spark, small_folder))
 
 
-def test_compaction_keeps_results_exact(spark, small_folder, tmp_out):
-    from tessera.streaming import batch_log
-    landing = os.path.join(tmp_out, "landing")
-    split_table(os.path.join(small_folder, "edge_lines.parquet"), landing, 5)
-    state = os.path.join(tmp_out, "s")
-    before = spark_rows(jobs.stream_out_degrees(spark, landing, state_dir=state, max_files_per_trigger=1))
-    log = os.path.join(state, "log")
-    schema = "id bigint, out_degree bigint, in_degree bigint"
-    batch_log.compact(spark, log, schema, upto=3, keys=["id"], sums=["out_degree", "in_degree"])
-    assert batch_log.batch_ids(spark, log) == [4, 5]
-    from pyspark.sql import functions as F
-    after = batch_log.read_log(spark, log, schema).groupBy("id").agg(
-        F.sum("out_degree").cast("bigint").alias("out_degree"), F.sum("in_degree").cast("bigint").alias("in_degree"))
-    assert spark_rows(after) == before
-    # more arrivals after compaction still count exactly once
-    table = pq.read_table(os.path.join(small_folder, "edge_lines.parquet"))
-    pq.write_table(table.slice(0, 30), os.path.join(landing, "late.parquet"))
-    again = spark_rows(jobs.stream_out_degrees(spark, landing, state_dir=state))
-    assert again == before
+@pytest.mark.parametrize("table, job", [("text_lines", jobs.stream_anagram_counts), ("edge_lines", jobs.stream_out_degrees),
+                                        ("click_examples", jobs.stream_heldout_error), ("record_files", jobs.stream_record_ingest)])
+def test_rows_that_arrive_after_idle_restarts_count(spark, small_folder, tmp_out, table, job):
+    """Many small batches, two restarts with nothing new, then a late row."""
+    landing, state = os.path.join(tmp_out, "landing"), os.path.join(tmp_out, "state")
+    whole = pq.read_table(os.path.join(small_folder, f"{table}.parquet"))
+    os.makedirs(landing)
+    if table == "click_examples":
+        job = functools.partial(job, weights_folder=small_folder)
+    last = whole.num_rows - 1
+    for i in range(5):
+        pq.write_table(whole.slice(0, last).take(list(range(i, last, 5)) or pa.array([], pa.int64())), os.path.join(landing, f"{i}.parquet"))
+    first = spark_rows(job(spark, landing, state_dir=state, max_files_per_trigger=1))
+    for _ in range(2):
+        assert spark_rows(job(spark, landing, state_dir=state)) == first
+    pq.write_table(whole.slice(last), os.path.join(landing, "late.parquet"))
+    pq.write_table(whole.slice(0, 2), os.path.join(landing, "again.parquet"))
+    want = spark_rows(job(spark, small_folder, state_dir=os.path.join(tmp_out, "at-once")))
+    assert spark_rows(job(spark, landing, state_dir=state)) == want
+
+
+def test_invalid_lines_are_quarantined_once(spark, small_folder, tmp_out):
+    landing, state = os.path.join(tmp_out, "landing"), os.path.join(tmp_out, "state")
+    split_table(os.path.join(small_folder, "edge_lines.parquet"), landing, 3)
+    for _ in range(2):
+        jobs.stream_out_degrees(spark, landing, state_dir=state, max_files_per_trigger=1)
+    want = graph.graph_line_rejects(spark, small_folder).where("source = 'edge'").select("line_no", "value", "reason")
+    assert spark_rows(spark.read.parquet(f"{state}/rejects")) == spark_rows(want)
