@@ -49,7 +49,8 @@ def test_triangles_in_sql(spark, small_folder):
     assert_same(graph.triangle_counts(spark, small_folder), duck(small_folder), graph.TRIANGLE_COUNTS_SQL)
 
 
-def test_components_equal_union_find(spark):
+@pytest.mark.parametrize("one_task", [0, 100, 1_000_000])
+def test_components_equal_union_find(spark, one_task):
     made = random_edges(4, 400, 230) + [(500 + i, 501 + i) for i in range(60)]
     alone = [900, 901]
     root = {v: v for v in [v for e in made for v in e] + alone}
@@ -68,7 +69,7 @@ def test_components_equal_union_find(spark):
     want = [(v, c, len(vs)) for c, vs in members.items() for v in vs]
     edges = spark.createDataFrame(made, "src bigint, dst bigint")
     ids = spark.createDataFrame([(v,) for v in root], "id bigint")
-    assert sorted(map(tuple, components(ids, edges).collect())) == sorted(want)
+    assert sorted(map(tuple, components(ids, edges, one_task).collect())) == sorted(want)
 
 
 def test_both_ends_of_every_edge_share_a_component(spark, small_folder, tmp_out):
