@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import row_key, text_of
 from tessera.operators.components import component_labels
-from tessera.session import checkpoint, ship_package
+from tessera.session import materialize, ship_package
 
 
 #: Cells over which the shingles of a text are counted to rule out pairs.
@@ -189,9 +189,9 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     """
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = checkpoint(members.join(sizes, "bucket"))
+    shared = materialize(members.join(sizes, "bucket"))
     weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
-    return checkpoint(shared.join(weights, "node").select("node", "bucket", "weight", F.col("node").alias("class")))
+    return materialize(shared.join(weights, "node").select("node", "bucket", "weight", F.col("node").alias("class")))
 
 
 def with_leaders(members: DataFrame, leaders: int) -> DataFrame:
@@ -203,7 +203,7 @@ def with_leaders(members: DataFrame, leaders: int) -> DataFrame:
     """
     place = F.pmod(F.xxhash64("node"), F.lit(leaders))
     chosen = members.groupBy("bucket", place.alias("place")).agg(F.max(F.struct("weight", "node", "class")).alias("leader"))
-    return checkpoint(members.join(chosen.select("bucket", F.col("leader.node").alias("leader"),
+    return materialize(members.join(chosen.select("bucket", F.col("leader.node").alias("leader"),
                                                  F.col("leader.class").alias("leader_class")), "bucket"))
 
 
@@ -259,7 +259,7 @@ def pairs_between_classes(members: DataFrame, classes: DataFrame, cells: DataFra
     largest = (placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("classes"))
                .filter("classes > 1").select("bucket", F.col("largest.class").alias("home"), F.ceil(F.col("n") / place_rows).alias("places")))
-    mixed = checkpoint(placed.join(largest, "bucket").join(cells, "node"))
+    mixed = materialize(placed.join(largest, "bucket").join(cells, "node"))
     columns = ["bucket", "place", "node", "class", "near", "size", "cells"]
     guests = mixed.filter("class <> home").withColumn("place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("places") - 1)))
     others = mixed.withColumn("place", F.pmod(F.xxhash64("node"), "places"))
@@ -292,21 +292,21 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     search, so exact copies cost nothing; all texts without words are one class. With the default
     bands a pair at exactly 0.8 meets in some bucket with probability 0.9999.
     """
-    rows = checkpoint(sign_documents(docs, id_col, text_col, shingle_words, bands, rows_per_band)
+    rows = materialize(sign_documents(docs, id_col, text_col, shingle_words, bands, rows_per_band)
                       .withColumn("row", F.monotonically_increasing_id()))
-    nodes = checkpoint(rows.groupBy("bag").agg(F.min(F.struct("row", "_key", "bands")).alias("first"))
+    nodes = materialize(rows.groupBy("bag").agg(F.min(F.struct("row", "_key", "bands")).alias("first"))
                        .select("bag", F.col("first.row").alias("node"), "first._key", "first.bands"))
     members = shared_buckets(nodes)
 
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "_key")
-    texts = checkpoint(docs.select(row_key(id_col, text_col).alias("_key"), text_of(text_col).alias("text"))
+    texts = materialize(docs.select(row_key(id_col, text_col).alias("_key"), text_of(text_col).alias("text"))
                        .join(wanted, "_key").dropDuplicates(["node"]).select("node", "text"))
     compared = members.select("node", F.col("node").alias("leader"), F.lit(1.0).alias("similarity")).limit(0)
     classes, near, waiting = members.select("node", F.col("node").alias("component")).limit(0), None, members
 
     def compare(pairs: DataFrame) -> None:
         nonlocal compared, classes
-        found = checkpoint(verified(pairs, texts, shingle_words))
+        found = materialize(verified(pairs, texts, shingle_words))
         compared = compared.unionByName(found)
         if not found.filter(F.col("similarity") >= threshold).isEmpty():
             classes = component_labels(compared.filter(F.col("similarity") >= threshold), "node", "leader")
@@ -316,16 +316,16 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         pair = [F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")]
         compare(led.filter("class <> leader_class").select(*pair).distinct().join(compared, ["node", "leader"], "left_anti"))
         if near is None:
-            near = checkpoint(led.select(F.col("node").alias("member"), "bucket", *pair).join(compared, ["node", "leader"], "left")
+            near = materialize(led.select(F.col("node").alias("member"), "bucket", *pair).join(compared, ["node", "leader"], "left")
                               .select(F.col("member").alias("node"), "bucket", F.coalesce("similarity", F.lit(1.0)).alias("near")))
-        waiting = checkpoint(outside(led, classes))
+        waiting = materialize(outside(led, classes))
     left = pairs_between_classes(near, classes, with_cells(texts, shingle_words), threshold)
     compare(left.join(compared, ["node", "leader"], "left_anti"))
 
     named = (rows.join(classes.join(nodes.select("node", "bag"), "node").select("bag", "component"), "bag", "left")
              .select("id", "_key", "chars", "row", F.coalesce(F.col("component").cast("string"), "bag").alias("class")))
-    named = checkpoint(named)
+    named = materialize(named)
     stays = F.min(F.struct((-F.col("chars")).alias("chars"), "id", "row"))
-    groups = checkpoint(named.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"), stays.alias("stays")))
+    groups = materialize(named.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"), stays.alias("stays")))
     return named.join(groups, "class").select(F.col("id").alias(id_col), "class_id", "class_size",
                                               (F.col("row") == F.col("stays.row")).alias("kept"), "_key")

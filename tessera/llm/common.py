@@ -21,11 +21,19 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit(":"), F.md5(text_of(text_col)))
 
 
+def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row, _key``: each row whole, as a struct, and its :func:`row_key`. Columns of any name come back by :func:`whole_rows`."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key(id_col, text_col).alias("_key"))
+
+
+def whole_rows(keyed: DataFrame) -> DataFrame:
+    return keyed.select("row.*")
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of ``docs`` whose :func:`row_key` is in ``kept._key``, each key once, columns unchanged.
 
     Join and de-duplication use the same key, so the texts are shuffled once.
     """
-    keyed = docs.withColumn("_key", row_key(id_col, text_col))
-    found = keyed.join(kept.select("_key").distinct(), "_key", "left_semi")
-    return found.dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = keyed_rows(docs, id_col, text_col).join(kept.select("_key").distinct(), "_key", "left_semi")
+    return whole_rows(found.dropDuplicates(["_key"]))

@@ -3,12 +3,13 @@
 Every source gets a target: its share of all words by weight, but at most ``max_repeat`` times its
 own words; what a full source leaves is shared out again by weight. Each source is dealt into
 shards, and each shard's words, in a seeded order of its documents, are cut into blocks of equal
-size. A shard with target ``v`` has the quotients v/1, v/3, v/5, ... and wins one block for every
-quotient among the highest; the line lies at half a block, where a block more or less is nearest
-to the target. That gives each shard an integer quota without sorting all quotients in one place.
-A quota beyond the shard's blocks starts over with its first block.
+size. The source's target is a number of whole blocks and a partial one. A shard with ``v`` of the source's words
+has the quotients v/1, v/3, v/5, ..., and the highest quotients of all shards win one block each; the next one
+wins the partial block, so the source meets its target to the word. A quota beyond the shard's
+blocks starts over with its first block.
 
-All of it is DataFrame code: windows run over one row per source, and over one bounded shard.
+All of it is DataFrame code: windows run over one row per source, over a few quotients per shard, and over one
+bounded shard.
 """
 
 from __future__ import annotations
@@ -44,6 +45,27 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeat: int
                          F.when(F.col("_full"), F.col("_cap")).otherwise(open_level["_level"] * F.col("_w")).alias("target"))
 
 
+def shard_quotas(shards: DataFrame, block_words: int, max_repeat: int, near: int = 3) -> DataFrame:
+    """``_shard, _all, _quota``: the words that each shard gives, from ``_shard, _s, _all, source_size, target``.
+
+    A shard's share of the blocks is within ``near`` of its proportional one, so only the quotients there are
+    compared. No shard gives more than ``max_repeat`` times its words (``_all``), and all give that if the target asks for it.
+    """
+    source = Window.partitionBy("_s")
+    fair = F.col("target") * F.col("_all") / F.col("source_size") / block_words
+    sure = shards.withColumn("_sure", F.greatest(F.floor(fair) - near, F.lit(0))).withColumn(
+        "_open", F.floor(F.col("target") / block_words) - F.sum("_sure").over(source))
+    quotients = sure.withColumn("_next", F.explode(F.sequence(F.lit(1), F.lit(2 * near + 1))))
+    best = source.orderBy(F.desc(F.col("_all") / (2 * (F.col("_sure") + F.col("_next")) - 1)), "_shard", "_next")
+    won = quotients.withColumn("_place", F.row_number().over(best)).withColumn(
+        "_words", F.when(F.col("_place") <= F.col("_open"), F.lit(block_words))
+        .when(F.col("_place") == F.col("_open") + 1, F.floor("target") - F.floor(F.col("target") / block_words) * block_words).otherwise(0))
+    everything = F.first("_all") * max_repeat
+    given = F.first("_sure") * block_words + F.sum("_words")
+    full = F.first("target") >= F.first("source_size") * max_repeat
+    return won.groupBy("_shard").agg(F.first("_all").alias("_all"), F.when(full, everything).otherwise(F.least(given, everything)).alias("_quota"))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_repeat: int = 3, block_words: int = 64,
                 shard_docs: int = 2000, seed: int = 17) -> DataFrame:
@@ -63,13 +85,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .join(targets.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_s"), "source_size", "n_docs", "target"), "_s")
              .withColumn("_shard", F.concat_ws(":", shard, "_s")))
 
-    whole = Window.partitionBy("_shard")  # one column, so that rows are dealt by shard, not by source
-    order = whole.orderBy(F.xxhash64("_key", F.lit(seed + 1)), "_key")
+    shards = (dealt.groupBy("_shard", "_s").agg(F.sum("size").alias("_all"), F.first("source_size").alias("source_size"),
+                                                F.first("target").alias("target")).filter("_all > 0"))
+    order = Window.partitionBy("_shard").orderBy(F.xxhash64("_key", F.lit(seed + 1)), "_key")
     placed = (dealt.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("_all", F.sum("size").over(whole)))
-    votes = F.col("target") * F.col("_all") / F.col("source_size")
-    quota = F.least(F.floor(votes / block_words + 0.5), F.floor(F.col("_all") * max_repeat / F.lit(block_words)))
-    words = quota * block_words
+              .join(shard_quotas(shards, block_words, max_repeat), "_shard", "left"))
+    words = F.col("_quota")
     rounds = F.floor(words / F.col("_all"))
     rest = words - rounds * F.col("_all") - (F.col("_end") - F.col("size"))
     taken = F.when(F.col("size") > 0, rounds * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size")))

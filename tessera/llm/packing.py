@@ -36,14 +36,18 @@ class TokenIds(dict):
 
         super().__init__()
         with open(path, encoding="utf-8") as handle:
-            vocabulary = json.load(handle)["model"]["vocab"]
+            settings = json.load(handle)
+        vocabulary = settings["model"]["vocab"]
+        #: Ids of tokens that stand for a whole string wherever it occurs, such as the end of a text.
+        self._added = {token["content"]: np.array([token["id"]], dtype="<u4").tobytes() for token in settings["added_tokens"]}
+        self._added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")") if self._added else None
         # Byte-level vocabularies write each byte as one printable character: the printable
         # Latin-1 ones stand for themselves, the others for 256, 257, ... in order.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()
-                 if token != "<|endoftext|>"}
+                 if token not in self._added}
         pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
         self._split = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self._keep = keep
@@ -60,6 +64,12 @@ class TokenIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            parts = self._added_pattern.split(text)
+            return b"".join(self._added[part] if i % 2 else self._plain(part) for i, part in enumerate(parts) if part)
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if _WIDE_SPACE.search(text):
             return self._ids(text)
         first, *words = text.split(" ")

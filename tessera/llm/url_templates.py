@@ -2,9 +2,9 @@
 
 The path of a url is a way down its host's tree, one segment per level. Segments that vary from
 page to page (numbers, long keys) become wildcards first. Then, level by level, each branch is
-compared with all its siblings together: a branch whose share of good labelled pages does not
-differ significantly joins the others under a wildcard, and one that does differ stays on its own.
-A template left in the end is rejected when its smoothed share of good pages is too low.
+compared with all its siblings together: a branch whose own labelled pages show a significantly different
+share of good ones stays on its own, and all others, among them those with few labels or none, join under a
+wildcard. A template left in the end is rejected when its smoothed share of good pages is too low.
 
 Only distinct templates with their counts pass from level to level, so a host with a third of all
 pages is no larger than its tree.
@@ -45,17 +45,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def path_shape(path: Column) -> Column:
-    """The segments of a path with numbers as ``#`` and long keys as ``*``."""
+def path_shape(path: Column, levels: int = 8) -> Column:
+    """The segments of a path with numbers as ``#`` and long keys as ``*``.
+
+    What lies deeper than ``levels`` is one more segment, so a very deep path doesn't deepen the tree.
+    """
     short = F.regexp_replace(F.regexp_replace(path, r"[^/]{40,}", "*"), r"[0-9]+", "#")
-    return F.split(short, "/")
+    return F.split(short, "/", levels + 2)
 
 
-def learn_templates(pages: DataFrame, strength: float = 5.0, z_limit: float = 2.0) -> DataFrame:
+def learn_templates(pages: DataFrame, strength: float = 5.0, z_limit: float = 2.0, least_labels: int = 5) -> DataFrame:
     """``host, shape, template, purity`` for each distinct shape in ``pages`` (host, shape, good).
 
     ``good`` is 1 or 0 on labelled pages and null on others. ``purity`` is the share of good pages
-    of the template, smoothed with ``strength`` pages at the overall share (1 without any labels).
+    of the template, smoothed with ``strength`` pages at the overall share (1 without any labels). A branch needs
+    ``least_labels`` labelled pages of its own to stay apart from its siblings.
     """
     shapes = checkpoint(pages.groupBy("host", "shape").agg(
         F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).withColumn("template", F.col("shape")))
@@ -68,14 +72,12 @@ def learn_templates(pages: DataFrame, strength: float = 5.0, z_limit: float = 2.
                     .groupBy("host", above.alias("above"), F.col("template")[level].alias("branch"))
                     .agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
         siblings = branches.groupBy("host", "above").agg(F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
-        # A two-proportion test of the branch against its siblings, each side smoothed.
-        own, others = F.col("n") + strength, F.col("all_n") - F.col("n") + strength
-        own_share = (F.col("good") + strength * prior) / own
-        other_share = (F.col("all_good") - F.col("good") + strength * prior) / others
-        pooled = (F.col("all_good") + 2 * strength * prior) / (own + others)
-        spread = F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / others))
-        apart = (branches.join(siblings, ["host", "above"])
-                 .filter(F.abs(own_share - other_share) > z_limit * spread).select("host", "above", "branch", F.lit(True).alias("apart")))
+        # A two-proportion test of the branch's labelled pages against those of its siblings.
+        others, pooled = F.col("all_n") - F.col("n"), F.col("all_good") / F.col("all_n")
+        gap = F.abs(F.col("good") / F.col("n") - (F.col("all_good") - F.col("good")) / others)
+        spread = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / others))
+        apart = (branches.filter(F.col("n") >= least_labels).join(siblings.filter("all_n > 0"), ["host", "above"])
+                 .filter(F.when(others > 0, gap > z_limit * spread)).select("host", "above", "branch", F.lit(True).alias("apart")))
         shapes = checkpoint(
             shapes.withColumn("above", above).withColumn("branch", F.get("template", F.lit(level)))
             .join(apart, ["host", "above", "branch"], "left")
@@ -95,7 +97,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], good: Column
 
     A fitting rule decides; elsewhere a page is blocked when its template's purity lies below
     ``min_purity``. ``good`` labels rows of ``pages`` with 1 or 0 (null: no label). A null url, or
-    one without ``://``, has an empty host and path and is judged like any other.
+    one without ``://``, has an empty host and path and is judged like any other. Repeated rows are separate
+    pages. No pages give no rows, and without labels every page that no rule blocks is allowed.
     """
     parsed = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
                           (F.lit(None) if good is None else good).cast("int").alias("good"))
