@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bag_minhash import find_near_duplicates
 from tessera.llm.block_naming import name_documents
-from tessera.llm.common import keep_rows, row_key
+from tessera.llm.common import keep_rows, keyed_rows, whole_rows
 from tessera.llm.mixing import mix_sources
 from tessera.llm.packing import pack_documents
 from tessera.llm.pairwise_quality import rank_quality
@@ -24,8 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents that the quality ranking rejects."""
     scored = rank_quality(docs, read_table(spark, folder, "labels"))
     poor = scored.filter("predicted = 0").select("_key").distinct()
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    return keyed.join(poor, "_key", "left_anti").select(*docs.columns)
+    return whole_rows(keyed_rows(docs, "doc_id", "text").join(poor, "_key", "left_anti"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +46,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     mix = mix_sources(docs)
     copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(1).cast("int")
     repeats = mix.select("_key", copies.alias("_copies")).filter("_copies > 0").dropDuplicates(["_key"])
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    return (keyed.join(repeats, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    keyed = keyed_rows(docs, "doc_id", "text").join(repeats, "_key")
+    return whole_rows(keyed.select("row", F.explode(F.sequence(F.lit(1), "_copies"))))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
