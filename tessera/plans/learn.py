@@ -494,15 +494,22 @@ def append_error_logs(curve: DataFrame, folder: str) -> None:
             .coalesce(1).write.mode("append").text(f"{folder}/{kind}")
 
 
-def sync_sgd_learning_curve(spark: SparkSession, folder: str, total_steps: int = 101, batch: int = 1,
-                            start: int = 10, small_every: int = 100, small_n: int = 10000,
-                            full_every: int = 100000, full_n: int = 2000000,
+def _one_pass(positions: DataFrame, steps: int) -> int:
+    """Examples per shard and step with which ``steps`` steps see every example of the largest shard."""
+    largest = max((r.m for r in lr_ops.shard_sizes(positions).collect()), default=0)
+    return max(1, -(-largest // max(steps, 1)))
+
+
+def sync_sgd_learning_curve(spark: SparkSession, folder: str, total_steps: int = 31, batch: int | None = None,
+                            start: int = 10, small_every: int = 5, small_n: int = 10000,
+                            full_every: int = 30, full_n: int = 2000000,
                             out_dir: str | None = None) -> DataFrame:
     """Held-out error of synchronous training on two schedules: ``(iteration, kind, n, n_errors, error_pct)``.
 
     Update ``i`` (from 0) is followed by a full evaluation when ``i % full_every == 0``, else a
     small one when ``i % small_every == 0``, from ``i = start`` on. Evaluations read the valid
-    test rows (by ``rec_no``) in one running sequence that wraps. Appends the error logs under
+    test rows (by ``rec_no``) in one running sequence that wraps. Without ``batch``, the steps together pass
+    once over the largest shard. Appends the error logs under
     ``<out>/errors`` and quarantines invalid examples under ``<out>/rejects``.
     """
     out = out_dir or job_dir(spark, "sync-curve")
@@ -510,7 +517,7 @@ def sync_sgd_learning_curve(spark: SparkSession, folder: str, total_steps: int =
     lr_ops.example_rejects(ex).write.mode("overwrite").parquet(f"{out}/rejects")
     evaluate, rows, points = _evaluator(spark, folder, total_steps, start, small_every, small_n, full_every, full_n)
     pos = lr_ops.shard_positions(ex)
-    lr_ops.train_sync(pos, ex, total_steps, batch, evaluate_after=points, on_step=evaluate)
+    lr_ops.train_sync(pos, ex, total_steps, batch or _one_pass(pos, total_steps), evaluate_after=points, on_step=evaluate)
     curve = materialize(_curve(spark, rows), "curve")
     append_error_logs(curve, f"{out}/errors")
     return curve
@@ -538,16 +545,19 @@ def async_sgd_training(spark: SparkSession, folder: str, rounds: int = 10, local
     return local_sgd_rounds(spark, folder, rounds, local_steps, shards)
 
 
-def local_sgd_learning_curve(spark: SparkSession, folder: str, total_rounds: int = 51, local_steps: int = 5,
-                             start: int = 10, small_every: int = 50, small_n: int = 10000,
-                             full_every: int = 100000, full_n: int = 2000000,
+def local_sgd_learning_curve(spark: SparkSession, folder: str, total_rounds: int = 21, local_steps: int | None = None,
+                             start: int = 10, small_every: int = 5, small_n: int = 10000,
+                             full_every: int = 20, full_n: int = 2000000,
                              out_dir: str | None = None) -> DataFrame:
-    """Held-out error log of local-step training on the asynchronous schedules (small every 50)."""
+    """Held-out error log of local-step training, with the schedules of :func:`sync_sgd_learning_curve`.
+
+    Without ``local_steps``, the rounds together pass once over the largest shard.
+    """
     out = out_dir or job_dir(spark, "local-curve")
     evaluate, rows, points = _evaluator(spark, folder, total_rounds, start, small_every, small_n, full_every, full_n)
     ex = _examples(spark, folder)
     pos = lr_ops.shard_positions(ex)
-    lr_ops.train_local(pos, ex, total_rounds, local_steps, evaluate_after=points, on_round=evaluate)
+    lr_ops.train_local(pos, ex, total_rounds, local_steps or _one_pass(pos, total_rounds), evaluate_after=points, on_round=evaluate)
     curve = materialize(_curve(spark, rows), "curve")
     append_error_logs(curve, f"{out}/errors")
     return curve

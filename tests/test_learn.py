@@ -182,7 +182,7 @@ def test_snapshot_resume_equals_an_uninterrupted_run(spark, folder, tmp_out):
 
 
 def test_learning_curve_log(spark, folder, tmp_out):
-    curve = learn.sync_sgd_learning_curve(spark, folder, total_steps=31, start=10, small_every=5, small_n=2,
+    curve = learn.sync_sgd_learning_curve(spark, folder, total_steps=31, batch=1, start=10, small_every=5, small_n=2,
                                           full_every=15, full_n=4, out_dir=tmp_out)
     rows = curve.orderBy("iteration").collect()
     assert [(r.iteration, r.kind, r.n) for r in rows] == [(10, "small", 2), (15, "full", 4), (20, "small", 2),
@@ -212,7 +212,7 @@ def test_local_learning_curve_counts_errors(spark, small_folder, tmp_out):
 
 
 def test_sync_learning_curve_counts_errors(spark, small_folder, tmp_out):
-    curve = learn.sync_sgd_learning_curve(spark, small_folder, total_steps=7, start=3, small_every=3, small_n=60,
+    curve = learn.sync_sgd_learning_curve(spark, small_folder, total_steps=7, batch=1, start=3, small_every=3, small_n=60,
                                           out_dir=tmp_out)
     ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
     rows = [(r.shard, r.pos, r.label, list(r["index"]), [float(x) for x in r["value"]])
@@ -239,3 +239,10 @@ def test_click_model_beats_majority(spark, tmp_out, scale):
     assert model.where(F.isnan("weight") | F.col("weight").isin(float("inf"), float("-inf"))).count() == 0
     report = spark.read.parquet(os.path.join(tmp_out, "heldout")).first()
     assert report.error_pct <= 0.75 * report.majority_error_pct
+
+
+@pytest.mark.parametrize("job, points", [(learn.sync_sgd_learning_curve, "ssssf"), (learn.local_sgd_learning_curve, "ssf")])
+def test_default_curves_pass_over_all_examples(spark, small_folder, job, points):
+    rows = job(spark, small_folder).orderBy("iteration").collect()
+    assert "".join(r.kind[0] for r in rows) == points
+    assert all(r.n == (2_000_000 if r.kind == "full" else 10_000) for r in rows)

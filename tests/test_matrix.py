@@ -120,3 +120,17 @@ def test_singular_values_equal_numpy(spark, folder, odd_folder):
         want = np.linalg.svd(full, compute_uv=False)[:5]
         got = [r.singular_value for r in matrix.matrix_singular_values(spark, place).orderBy("rank").collect()]
         assert got == pytest.approx(want.tolist(), rel=1e-3)
+
+
+@pytest.mark.parametrize("strip", [1, 2, 5])
+def test_block_products_agree_for_any_cube(spark, strip):
+    """A grid with missing blocks; each block travels once per cube."""
+    rng = np.random.default_rng(2)
+    full = rng.standard_normal((23, 23))
+    full[4:12, 8:16] = full[16:20, :8] = 0
+    cells = spark.createDataFrame([(i, j, float(full[i, j])) for i in range(23) for j in range(23) if full[i, j]], "i bigint, j bigint, v double")
+    blocks = mx.to_blocks(cells, 4)
+    got = np.zeros((23, 23))
+    for r in mx.multiply_blocks(blocks, blocks, fan_in=2, strip=strip).collect():
+        got[r.bi * 4:r.bi * 4 + r.n_rows, r.bj * 4:r.bj * 4 + r.n_cols] += np.array(r.data).reshape(r.n_rows, r.n_cols)
+    assert np.allclose(got, full @ full)
