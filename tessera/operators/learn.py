@@ -57,6 +57,32 @@ def shard_positions(examples: DataFrame, shards: Sequence[Sequence[int]] = SHARD
     return ranked.join(F.broadcast(sizes), "shard")
 
 
+def drawn_positions(examples: DataFrame, first: int, last: int, shards: Sequence[Sequence[int]] = SHARD_FILES,
+                    num_features: int = NUM_FEATURES) -> DataFrame:
+    """The rows of :func:`shard_positions` in those files that draws ``first .. last - 1`` of a shard reach.
+
+    Counting the examples of every file tells where each file begins in its shard, so only the files
+    drawn from are sorted. The counts are one row per file.
+    """
+    train, _test = split_examples(valid_examples(examples, num_features), shards)
+    counts = sorted((r.shard, r.file_no, r.n) for r in train.groupBy("shard", "file_no").agg(F.count("*").alias("n")).collect())
+    sizes: dict[int, int] = {}
+    begins = []
+    for shard, file_no, n in counts:
+        begins.append((file_no, sizes.get(shard, 0), n, shard))
+        sizes[shard] = sizes.get(shard, 0) + n
+
+    def drawn(begin: int, n: int, size: int) -> bool:
+        return last - first >= size or (begin - first) % size < last - first or (first - begin) % size < n
+
+    index = [(file_no, begin, sizes[shard]) for file_no, begin, n, shard in begins if last > first and drawn(begin, n, sizes[shard])]
+    keys = train.where(F.col("file_no").isin([file_no for file_no, _, _ in index])).select("file_no", "rec_no", "shard")
+    ranked = global_rank(keys, [F.col("rec_no").asc()], rank_col="pos", partition_by=("file_no",))
+    begin = examples.sparkSession.createDataFrame(index, "file_no int, begin bigint, shard_size bigint")
+    return (ranked.join(F.broadcast(begin), "file_no")
+            .select("shard", "file_no", "rec_no", (F.col("begin") + F.col("pos") - 1).alias("pos"), "shard_size"))
+
+
 def shard_sizes(positions: DataFrame) -> DataFrame:
     return positions.groupBy("shard").agg(F.first("shard_size").alias("m"))
 

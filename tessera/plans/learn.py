@@ -345,7 +345,7 @@ def shard_positions(spark: SparkSession, folder: str) -> DataFrame:
 def take_batch(spark: SparkSession, folder: str, step: int = 0, batch: int = 1) -> DataFrame:
     """The examples each shard feeds to training step ``step`` with ``batch`` draws per shard."""
     ex = _examples(spark, folder)
-    pos = lr_ops.shard_positions(ex)
+    pos = lr_ops.drawn_positions(ex, step * batch, (step + 1) * batch)
     return lr_ops.batches(pos, ex, step, 1, batch).select("shard", "draw", "pos", "file_no", "rec_no", "label")
 
 
@@ -359,7 +359,7 @@ def example_margins(spark: SparkSession, folder: str) -> DataFrame:
 def example_updates(spark: SparkSession, folder: str, step: int = 0, batch: int = 1) -> DataFrame:
     """Per drawn example and feature, the update one synchronous step applies to the snapshot."""
     ex = _examples(spark, folder)
-    pos = lr_ops.shard_positions(ex)
+    pos = lr_ops.drawn_positions(ex, step * batch, (step + 1) * batch)
     drawn = lr_ops.batches(pos, ex, step, 1, batch)
     return lr_ops.step_updates(drawn, _snapshot(spark, folder), None).select("shard", "draw", "feature", "delta", "margin")
 
@@ -406,7 +406,7 @@ def sync_sgd_training(spark: SparkSession, folder: str, steps: int = 10, batch:
     out = out_dir or job_dir(spark, "sync-sgd")
     ex = _examples(spark, folder)
     lr_ops.example_rejects(ex).write.mode("overwrite").parquet(f"{out}/rejects")
-    pos = lr_ops.shard_positions(ex)
+    pos = lr_ops.drawn_positions(ex, 0, steps * batch)
     state = lr_ops.train_sync(pos, ex, steps, batch, store=StepStore(spark, f"{out}/state"))
     state.changes.write.mode("overwrite").parquet(f"{out}/weights")
     return spark.read.parquet(f"{out}/weights")
@@ -428,7 +428,7 @@ def sgd_resume_from_snapshot(spark: SparkSession, folder: str, first_step: int =
     if saved is not None and saved >= end:
         return base
     ex = _examples(spark, folder)
-    pos = lr_ops.shard_positions(ex)
+    pos = lr_ops.drawn_positions(ex, start * batch, end * batch)
     state = lr_ops.train_sync(pos, ex, end - start, batch, base=base, first_step=start,
                               store=StepStore(spark, f"{out}/state-from-{start}"))
     return snapshots.save(lr_ops.merge_weights(base, state.changes), end)
@@ -444,7 +444,7 @@ def sgd_step_upsert(spark: SparkSession, folder: str, step: int = 0, batch: int
     out = out_dir or job_dir(spark, "sgd-upsert")
     base = _snapshot(spark, folder)
     ex = _examples(spark, folder)
-    pos = lr_ops.shard_positions(ex)
+    pos = lr_ops.drawn_positions(ex, step * batch, (step + 1) * batch)
     deltas = lr_ops.step_updates(lr_ops.batches(pos, ex, step, 1, batch), base, None)
     touched = lr_ops.apply_deltas(deltas, base, None).withColumn("touched", F.lit(True))
     merged = (base.withColumnRenamed("weight", "_old").join(touched, "feature", "full")
@@ -530,7 +530,7 @@ def local_sgd_rounds(spark: SparkSession, folder: str, rounds: int = 10, local_s
 
     ``shards`` lists the record files of each shard; more shards train on more tasks."""
     ex = _examples(spark, folder)
-    pos = lr_ops.shard_positions(ex, shards)
+    pos = lr_ops.drawn_positions(ex, 0, rounds * local_steps, shards)
     return lr_ops.train_local(pos, ex, rounds, local_steps).changes
 
 

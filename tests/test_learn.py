@@ -246,3 +246,15 @@ def test_default_curves_pass_over_all_examples(spark, small_folder, job, points)
     rows = job(spark, small_folder).orderBy("iteration").collect()
     assert "".join(r.kind[0] for r in rows) == points
     assert all(r.n == (2_000_000 if r.kind == "full" else 10_000) for r in rows)
+
+
+def test_positions_of_drawn_files_equal_those_of_all(spark, small_folder):
+    ex = spark.read.parquet(os.path.join(small_folder, "click_examples.parquet"))
+    every = {tuple(r) for r in L.shard_positions(ex).select("shard", "pos", "file_no", "rec_no", "shard_size").collect()}
+    sizes = {r[0]: r[4] for r in every}
+    for first, last in ((0, 1), (21, 60), (95, 230), (10**9, 10**9 + 3), (0, 10**6), (4, 4)):
+        found = {tuple(r) for r in L.drawn_positions(ex, first, last).select("shard", "pos", "file_no", "rec_no", "shard_size").collect()}
+        assert found <= every
+        wanted = {(s, i % m) for s, m in sizes.items() for i in range(first, min(last, first + m))}
+        assert wanted <= {r[:2] for r in found}
+        assert {r[2] for r in found} == {r[2] for r in every if r[:2] in wanted}  # no file is sorted in vain
