@@ -76,14 +76,19 @@ def component_labels(edges: DataFrame, a: str, b: str, one_task: int = 1_000_000
 
 
 def components(ids: DataFrame, edges: DataFrame, one_task: int = 1_000_000) -> DataFrame:
-    """``(id, component, n_vertices)`` for every id: the smallest id it is linked to, and how many are.
+    """``(id, component, n_vertices)`` for every id: the smallest id it is linked to, and how many are."""
+    linked = component_labels(edges, "src", "dst", one_task)
+    labels = materialize(ids.join(linked.withColumnRenamed("node", "id"), "id", "left")
+                         .select("id", F.coalesce("component", "id").alias("component")), "components")
+    return with_sizes(labels)
+
+
+def with_sizes(labels: DataFrame) -> DataFrame:
+    """Add ``n_vertices``, how many ids share the ``component``, to a saved table of ``(id, component)``.
 
     The few components that hold a thousandth of all ids or more get their size from a broadcast table, so that
     a giant one isn't joined in one task.
     """
-    linked = component_labels(edges, "src", "dst", one_task)
-    labels = materialize(ids.join(linked.withColumnRenamed("node", "id"), "id", "left")
-                         .select("id", F.coalesce("component", "id").alias("component")), "components")
     sizes = materialize(labels.groupBy("component").agg(F.count("*").alias("n_vertices")), "component-sizes")
     total = sizes.agg(F.sum("n_vertices")).first()[0] or 0
     large = F.col("n_vertices") * 1000 >= total

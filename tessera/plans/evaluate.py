@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.learn import TEST_FILE
+from tessera.operators.calibration import calibration_steps
 from tessera.operators.click_history import predict_from_history, ranking_quality
 from tessera.operators.learn import margins, valid_examples
 from tessera.plans.learn import _VALID_SQL
@@ -44,3 +45,14 @@ def heldout_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
     test = valid_examples(click_examples(spark, folder).where(F.col("file_no") == TEST_FILE))
     weights = model_weights(spark, folder)
     return ranking_quality(materialize(margins(test, ["file_no", "rec_no"], weights), "test-margins"))
+
+
+def calibrate_click_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Click probabilities for the saved model's margins, learned on the training files and checked on the test file.
+
+    Returns the steps of :func:`tessera.operators.calibration.calibration_steps`: an example with a margin of at least
+    ``min_margin``, and below the next one, clicks with ``probability``.
+    """
+    examples = valid_examples(click_examples(spark, folder)).where(F.col("file_no").between(0, TEST_FILE))
+    scored = margins(examples, ["file_no", "rec_no"], model_weights(spark, folder))
+    return calibration_steps(scored.select("margin", "label", (F.col("file_no") == TEST_FILE).alias("is_test")))

@@ -18,6 +18,7 @@ from tessera.operators.graph import (aggregate_messages, degrees, endpoint_ids,
                                      vertex_table, vertex_table_parsed, word_counts)
 from tessera.operators.iterative import StepStore
 from tessera.operators.ranking import small_rank
+from tessera.operators.zones import link_zones
 from tessera.session import job_dir, materialize
 from tessera.sources.graph import (graph_lines, write_average_report, write_line_rejects, write_rank_report,
                                    write_vertex_report)
@@ -422,6 +423,15 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return components(ids, edges)
 
 
+def link_graph_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every vertex of the edge list stands: in the mutually linked core, before it, behind it or apart.
+
+    Rank collects downstream of the core and drains from what lies upstream. Returns ``(id, group_id, group_size, zone)``.
+    """
+    edges = valid_edges(parse_edge_lines(edge_lines(spark, folder), whitespace=True, skip_comments=True))
+    return link_zones(edges)
+
+
 def word_graph_report(spark: SparkSession, vertex_path: str, edge_path: str, iterations: int = 10,
                       out_dir: str | None = None) -> DataFrame:
     """All word-graph results from a vertex and an edge file: ``(id, n_words, out_degree, avg_words, rank)``.

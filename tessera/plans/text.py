@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tessera.functions.text import signature, tokens, utf8_length
 from tessera.operators.anagrams import (anagram_counts, anagram_groups, rank_groups,
                                         spelling_counts, tokenize)
+from tessera.operators.frequent import frequent_tokens
 from tessera.operators.ranking import small_rank
-from tessera.session import job_dir, path_exists
+from tessera.operators.search_index import positional_index, write_index
+from tessera.operators.spelling import bare_word, corrections
+from tessera.session import job_dir, materialize, path_exists
 from tessera.sources.tables import text_lines
 from tessera.sources.text import read_groups, read_ranked_lines, write_groups
 
@@ -195,14 +198,8 @@ def approx_distinct_tokens(spark: SparkSession, folder: str, lg_k: int = 16) ->
 
 
 def heavy_tokens(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
-    """Tokens holding at least ``share`` of all occurrences, with their counts.
-
-    Counts are exact (partial aggregation per partition, then one shuffle by token), which
-    satisfies any error bound; the total is a scalar computed first.
-    """
-    counts = tokenize(text_lines(spark, folder)).groupBy("token").agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select("token", "n")
+    """Tokens holding at least ``share`` of all occurrences, with their exact counts."""
+    return frequent_tokens(text_lines(spark, folder), share)
 
 
 def heavy_tokens_sql(share: float = 0.001) -> str:
@@ -212,3 +209,49 @@ WITH occ AS (SELECT unnest(regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')) AS to
 c AS (SELECT token, count(*) AS n FROM occ GROUP BY token)
 SELECT token, CAST(n AS BIGINT) AS n FROM c WHERE n >= {share!r} * (SELECT sum(n) FROM c)
 """
+
+
+TEXT_SEARCH_INDEX_SQL = """
+WITH occ AS (SELECT file_name, byte_offset, generate_subscripts(toks, 1) AS k, unnest(toks) AS token
+             FROM (SELECT *, regexp_extract_all(value, '[^ \\t\\n\\r\\f]+') AS toks FROM text_lines)),
+placed AS (SELECT token, file_name, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset, k) - 1 AS place FROM occ)
+SELECT token, file_name, CAST(count(*) AS BIGINT) AS n, list(place ORDER BY place) AS positions
+FROM placed GROUP BY token, file_name
+"""
+
+SPELLING_CORRECTIONS_SQL = """
+WITH occ AS (SELECT unnest(regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')) AS token FROM text_lines),
+words AS (SELECT word, count(*) AS n FROM (SELECT lower(regexp_extract(token, '(?s)\\pL(?:.*\\pL)?')) AS word FROM occ)
+          WHERE word <> '' GROUP BY word),
+near AS (SELECT a.word, a.n, b.word AS correction, b.n AS n_correction
+         FROM words a JOIN words b ON b.n >= 20 * a.n AND abs(length(a.word) - length(b.word)) <= 1
+         WHERE length(a.word) >= 5 AND list_aggregate(list_transform(generate_series(1, length(a.word) + 1), lambda i:
+             left(a.word, i - 1) || substr(a.word, i + 1) = b.word OR left(b.word, i - 1) || substr(b.word, i + 1) = a.word
+             OR (length(a.word) = length(b.word) AND left(a.word, i - 1) = left(b.word, i - 1)
+                 AND (substr(a.word, i + 1) = substr(b.word, i + 1)
+                      OR (substr(a.word, i, 1) = substr(b.word, i + 1, 1) AND substr(a.word, i + 1, 1) = substr(b.word, i, 1)
+                          AND substr(a.word, i + 2) = substr(b.word, i + 2))))), 'bool_or'))
+SELECT word, CAST(n AS BIGINT) AS n, correction, CAST(n_correction AS BIGINT) AS n_correction FROM near
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY n_correction DESC, correction) = 1
+"""
+
+
+def text_search_index(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Where in which file every token stands: ``(token, file_name, n, positions)``.
+
+    Writes the index under ``<out>/index``, sorted by token, and returns that table.
+    :func:`tessera.operators.search_index.find_phrase` searches it.
+    """
+    path = f"{out_dir or job_dir(spark, 'search')}/index"
+    write_index(positional_index(text_lines(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def spelling_corrections(spark: SparkSession, folder: str, factor: int = 20, min_length: int = 5) -> DataFrame:
+    """Words that are probably misspelled, each with the far more common word one typing error away.
+
+    Case, and anything but letters around a word, don't matter. Returns ``(word, n, correction, n_correction)``.
+    """
+    counts = tokenize(text_lines(spark, folder)).groupBy("token").agg(F.count("*").alias("n"))
+    words = counts.groupBy(bare_word(F.col("token")).alias("word")).agg(F.sum("n").alias("n")).where("word <> ''")
+    return corrections(materialize(words, "words"), factor, min_length)
