@@ -65,7 +65,7 @@ def prepare(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame | No
 
 def step(message_edges: DataFrame, ranks: DataFrame, reset: float = 0.15, history: bool = False,
          hot: DataFrame | None = None) -> DataFrame:
-    """One step: ``ranks(id, rank[, hist])`` to the next; ``hist`` lists the ranks of all steps so far."""
+    """One step: ``ranks(id, rank[, hist])`` to the next; ``hist`` lists the ranks since the last cut."""
     state = ranks.withColumnRenamed("id", "src")
     if hot is not None:
         copies = F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1)
@@ -97,7 +97,8 @@ def steps(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15
     """Yield ``(step, ranks, message_edges)`` for step 0 (all 1.0) through ``iterations``.
 
     With a ``store``, ranks are written every ``save_every`` steps and at the end, and a run
-    resumes from the latest saved step; otherwise the lineage is cut every ``cut_every`` steps.
+    resumes from the latest saved step; otherwise the lineage is cut every ``cut_every`` steps. With ``history``, the
+    table of each cut stays and lists the ranks since the one before, so a vertex never carries more than those.
     """
     message_edges, hot = prepare(ids, edges)
     start = 0
@@ -116,6 +117,11 @@ def steps(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15
         ranks = step(message_edges, ranks, reset, history, hot)
         if store is not None and (s % save_every == 0 or s == iterations):
             ranks = store.save(ranks, s)
+        elif history and (s % cut_every == 0 or s == iterations):
+            ranks = materialize(ranks, "rank-history")
+            yield s, ranks, message_edges
+            ranks = ranks.withColumn("hist", F.array("rank"))
+            continue
         elif s % cut_every == 0 or s == iterations:
             ranks, path = materialize_at(ranks, "ranks")
             if previous_cut is not None:
@@ -136,24 +142,21 @@ def pagerank(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0
     return result
 
 
-def convergence(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15) -> DataFrame:
+def convergence(ids: DataFrame, edges: DataFrame, iterations: int, reset: float = 0.15, cut_every: int = 5) -> DataFrame:
     """Per step: ``(step, rank_sum, l1_change, max_change, n_vertices)``.
 
-    Every vertex carries its rank history through the loop, so one aggregation over the final
-    table gives the statistics of all steps.
+    The saved tables of all cuts hold the ranks of every step, so one aggregation over them gives all statistics.
     """
-    ranks = message_edges = None
-    for _s, ranks, message_edges in steps(ids, edges, iterations, reset, history=True):
-        pass
-    pairs = ranks.select(F.posexplode(F.arrays_zip(F.slice("hist", 2, max(iterations, 1)).alias("r"),
-                                                    F.slice("hist", 1, max(iterations, 1)).alias("p")))
-                         .alias("i", "rp"))
-    stats = (pairs.select((F.col("i") + 1).cast("bigint").alias("step"), F.col("rp.r").alias("r"),
-                          F.col("rp.p").alias("p"))
-             .where(F.col("r").isNotNull())
-             .groupBy("step")
-             .agg(F.sum("r").alias("rank_sum"), F.sum(F.abs(F.col("r") - F.col("p"))).alias("l1_change"),
-                  F.max(F.abs(F.col("r") - F.col("p"))).alias("max_change"), F.count("*").alias("n_vertices")))
+    changes = message_edges = None
+    for s, ranks, message_edges in steps(ids, edges, iterations, reset, cut_every=cut_every, history=True):
+        if s == 0 or s % cut_every == 0 or s == iterations:
+            pairs = F.arrays_zip(F.slice("hist", 2, cut_every).alias("r"), F.slice("hist", 1, F.size("hist") - 1).alias("p"))
+            some = ranks.select((s + 2 - F.size("hist")).alias("first"), F.posexplode(pairs).alias("i", "rp"))
+            changes = some if changes is None else changes.unionByName(some)
+    change = F.abs(F.col("rp.r") - F.col("rp.p"))
+    stats = (changes.groupBy((F.col("first") + F.col("i")).cast("bigint").alias("step"))
+             .agg(F.sum("rp.r").alias("rank_sum"), F.sum(change).alias("l1_change"), F.max(change).alias("max_change"),
+                  F.count("*").alias("n_vertices")))
     result = materialize(stats, "pagerank-convergence")
     message_edges.unpersist()
     return result

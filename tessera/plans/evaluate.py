@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.learn import TEST_FILE
 from tessera.operators.calibration import calibration_steps
 from tessera.operators.click_history import predict_from_history, ranking_quality
+from tessera.operators.interactions import pair_interactions
 from tessera.operators.learn import margins, valid_examples
 from tessera.plans.learn import _VALID_SQL
 from tessera.session import job_dir, materialize
@@ -56,3 +57,28 @@ def calibrate_click_model(spark: SparkSession, folder: str) -> DataFrame:
     examples = valid_examples(click_examples(spark, folder)).where(F.col("file_no").between(0, TEST_FILE))
     scored = margins(examples, ["file_no", "rec_no"], model_weights(spark, folder))
     return calibration_steps(scored.select("margin", "label", (F.col("file_no") == TEST_FILE).alias("is_test")))
+
+
+def feature_pair_interactions_sql(one_in: int = 100) -> str:
+    return f"""
+WITH {_VALID_SQL},
+t AS (SELECT file_no, rec_no, label = 1 AS click, list_distinct(index) AS ids FROM ex WHERE file_no < {TEST_FILE}),
+f AS (SELECT file_no, rec_no, click, unnest(ids) AS feature FROM t),
+one AS (SELECT feature, count(*) AS n, count(*) FILTER (WHERE click) AS c FROM f GROUP BY feature),
+two AS (SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n, count(*) FILTER (WHERE a.click) AS c
+        FROM f a JOIN f b ON a.file_no = b.file_no AND a.rec_no = b.rec_no AND a.feature < b.feature GROUP BY ALL),
+s AS (SELECT count(*) AS n, count(*) FILTER (WHERE click) AS c FROM t),
+k AS (SELECT feature_a, feature_b, two.n, two.c AS c11, two.n - two.c AS u11, a.c - two.c AS c10, a.n - a.c - two.n + two.c AS u10,
+             b.c - two.c AS c01, b.n - b.c - two.n + two.c AS u01, s.c - a.c - b.c + two.c AS c00,
+             s.n - s.c - a.n + a.c - b.n + b.c + two.n - two.c AS u00
+      FROM two JOIN one a ON a.feature = feature_a JOIN one b ON b.feature = feature_b, s WHERE two.n * {one_in} >= s.n)
+SELECT feature_a, feature_b, CAST(n AS BIGINT) AS n_both, c11 / n AS click_rate,
+       CASE WHEN least(c11, u11, c10, u10, c01, u01, c00, u00) > 0 THEN (c11 / u11) * (c00 / u00) / ((c10 / u10) * (c01 / u01)) END AS odds_ratio
+FROM k
+"""
+
+
+def feature_pair_interactions(spark: SparkSession, folder: str, one_in: int = 100) -> DataFrame:
+    """Feature pairs of the training files with their click rate and how far it departs from two separate effects."""
+    examples = valid_examples(click_examples(spark, folder).where(F.col("file_no").between(0, TEST_FILE - 1)))
+    return pair_interactions(examples, one_in)
