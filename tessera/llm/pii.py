@@ -35,7 +35,8 @@ _SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456
 _USER_AND_HOST = re.compile(r"[^\s/?#@:]+(?::[^\s/?#@]*)?@[^\s/?#@\"'<>]+")
 _AFTER_CUE = re.compile(r"[\"']?(?:[\s_-]{0,3}(?:number|num|no|nr)\b\.?[\"']?)?\s{0,3}[:=]\s{0,3}[\"']?", re.IGNORECASE)
 _ACCOUNT = re.compile(r"(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{6,}")
-_CREDENTIAL = re.compile(r"[A-Za-z0-9_-]{6,}")
+#: Without a digit, a credential is long, mixes cases or is joined by signs; short plain words describe one ("token: optional").
+_CREDENTIAL = re.compile(r"(?=[A-Za-z_-]{0,64}(?:[0-9]|[a-z][A-Z]|[A-Za-z][_-][A-Za-z])|[A-Za-z]{10})[A-Za-z0-9_-]{6,}")
 _GROUPED_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3}\b)?")
 
 

@@ -17,6 +17,10 @@ from tessera.llm.pii import automaton, find_spans
     ("password: correcthorse", "correcthorse"),
     ("IBAN: DE88 3704 0044 0532 0130 00", None),
     ("account: pending", None),
+    ("password: required", None),
+    ("token: optional", None),
+    ("secret=openSesame", "openSesame"),
+    ("api_key: blue-door", "blue-door"),
 ])
 def test_account_forms(text, found):
     accounts = [text[start:end] for start, kind, end in find_spans(text, automaton()) if kind == 5]
