@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import pagerank as pr
-from tessera.operators.graph import (parse_edge_lines, parse_vertex_lines, triplets, valid_edges,
+from tessera.operators.graph import (endpoint_ids, parse_edge_lines, parse_vertex_lines, triplets, valid_edges,
                                      vertex_attributes, vertex_table, word_counts)
 from tessera.plans import graph
 from tests.conftest import assert_same, duck, spark_rows
@@ -159,6 +159,22 @@ def test_convergence_ends_at_pagerank(spark, folder):
     assert abs(conv[-1].rank_sum - ranks.agg(F.sum("rank")).first()[0]) < 1e-6
 
 
+def test_convergence_of_every_step(spark):
+    """A ring with a side entrance: each step's figures against a plain loop, however often the ranks are saved."""
+    made = [(1, 2), (2, 3), (3, 1), (4, 1), (4, 2), (3, 2)]
+    out = {v: [b for a, b in made if a == v] for v in range(1, 5)}
+    rank, want = dict.fromkeys(out, 1.0), []
+    for step in range(1, 6):
+        new = {v: 0.15 + 0.85 * sum(rank[u] * out[u].count(v) / len(out[u]) for u in out) for v in out}
+        changes = [abs(new[v] - rank[v]) for v in out]
+        want.append((step, sum(new.values()), sum(changes), max(changes), 4))
+        rank = new
+    edges = spark.createDataFrame(made, "src bigint, dst bigint")
+    for cut_every in (1, 2, 5):
+        got = sorted(map(tuple, pr.convergence(endpoint_ids(edges), edges, 5, cut_every=cut_every).collect()))
+        assert [[round(x, 9) for x in row] for row in got] == [[round(x, 9) for x in row] for row in want]
+
+
 def test_degree_laws(spark, folder):
     dist = graph.degree_distribution(spark, folder)
     stats = graph.graph_edge_stats(spark, folder).first()
