@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tessera.functions.text import tokens
 from tessera.operators.ranking import running_sums
 
+#: Every file's lines are dealt over so many parts for joins, as one file may hold much of the text.
+PARTS = 64
+
 
 def token_positions(lines: DataFrame) -> DataFrame:
     """``token, file_name, position`` of every token occurrence; a file's first token has position 0.
@@ -19,9 +22,11 @@ def token_positions(lines: DataFrame) -> DataFrame:
     """
     counted = lines.select(F.struct("file_name", "byte_offset").alias("place"), "value",
                            F.coalesce(F.size(tokens("value")), F.lit(0)).cast("bigint").alias("n")).where("n > 0")
-    placed = running_sums(counted, "place", ["n"]).select("place.file_name", "value", "n_before")
-    begins = placed.groupBy("file_name").agg(F.min("n_before").alias("begin"))
-    return (placed.join(begins, "file_name")
+    placed = (running_sums(counted, "place", ["n"])
+              .select("place.file_name", "value", "n_before", F.pmod(F.xxhash64("n_before"), F.lit(PARTS)).cast("int").alias("part")))
+    begins = (placed.groupBy("file_name").agg(F.min("n_before").alias("begin"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    return (placed.join(begins, ["file_name", "part"])
             .select("file_name", F.posexplode(tokens("value")).alias("at", "token"), (F.col("n_before") - F.col("begin")).alias("first"))
             .select("token", "file_name", (F.col("first") + F.col("at")).alias("position")))
 
