@@ -134,3 +134,14 @@ def test_block_products_agree_for_any_cube(spark, strip):
     for r in mx.multiply_blocks(blocks, blocks, fan_in=2, strip=strip).collect():
         got[r.bi * 4:r.bi * 4 + r.n_rows, r.bj * 4:r.bj * 4 + r.n_cols] += np.array(r.data).reshape(r.n_rows, r.n_cols)
     assert np.allclose(got, full @ full)
+
+
+def test_block_traces_never_collect_dense_blocks(spark, tmp_out):
+    """Few cells far apart make blocks a thousand times larger than the cells; no such block may be broadcast."""
+    cells = spark.createDataFrame([(i, 1000 * i + i, 2.0) for i in range(4)] + [(3003, 3, 5.0), (3, 3004, 7.0), (3004, 3, 1.0)],
+                                  "i bigint, j bigint, v double")
+    cells.write.parquet(f"{tmp_out}/cells")
+    traced = mx.block_trace_of_square(mx.to_blocks(spark.read.parquet(f"{tmp_out}/cells"), 1000))
+    assert "Broadcast" not in traced._jdf.queryExecution().executedPlan().toString()
+    got = traced.first()
+    assert (got.trace, got.n_block_pairs) == (4 + 2 * (2.0 * 5 + 7 * 1), 3)
