@@ -145,3 +145,11 @@ def test_block_traces_never_collect_dense_blocks(spark, tmp_out):
     assert "Broadcast" not in traced._jdf.queryExecution().executedPlan().toString()
     got = traced.first()
     assert (got.trace, got.n_block_pairs) == (4 + 2 * (2.0 * 5 + 7 * 1), 3)
+
+
+def test_tasks_follow_the_number_of_blocks(spark):
+    """A few cells can make many dense blocks, which no task may hold all at once."""
+    cells = spark.createDataFrame([(i, i, 1.0) for i in range(64)], "i bigint, j bigint, v double")
+    held = mx.to_blocks(cells, 1).groupBy(F.spark_partition_id()).count()
+    assert held.agg(F.sum("count"), F.max("count")).first()[0] == 64
+    assert held.agg(F.max("count")).first()[0] <= 4 * mx.BLOCKS_PER_TASK
