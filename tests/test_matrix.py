@@ -153,3 +153,13 @@ def test_tasks_follow_the_number_of_blocks(spark):
     held = mx.to_blocks(cells, 1).groupBy(F.spark_partition_id()).count()
     assert held.agg(F.sum("count"), F.max("count")).first()[0] == 64
     assert held.agg(F.max("count")).first()[0] <= 4 * mx.BLOCKS_PER_TASK
+
+
+def test_wide_products_need_no_further_sums(spark):
+    """Only inner blocks that both sides have count, however many columns the matrix has."""
+    cells = spark.createDataFrame([(0, j, float(j + 1)) for j in range(60)] + [(1, 0, 2.0)], "i bigint, j bigint, v double")
+    blocks = mx.to_blocks(cells, 1)
+    product = mx.multiply_blocks(blocks, blocks, fan_in=2, strip=1)
+    assert "FlatMapGroupsInArrow" not in product._jdf.queryExecution().executedPlan().toString()
+    got = {(r.bi, r.bj): r.data[0] for r in product.collect()}
+    assert got == {(0, j): (j + 1) + (4.0 if j == 0 else 0.0) for j in range(60)} | {(1, j): 2.0 * (j + 1) for j in range(60)}
