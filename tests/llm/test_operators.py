@@ -150,6 +150,16 @@ def test_ranking_separates_held_out_rows():
     assert np.mean((features[1000:] @ ranking.weights >= ranking.threshold) == good[1000:]) > 0.95
 
 
+def test_quality_threshold_counts_every_labelled_row(spark):
+    """As many documents fall below the threshold as are labelled poor, beyond any sample's size."""
+    rng = np.random.default_rng(5)
+    poor = rng.random(24_000) < 0.3
+    texts = [" ".join("x" * k for k in rng.integers(1, 6 if bad else 12, 12)) for bad in poor]
+    docs = spark.createDataFrame([(i, text, int(not bad)) for i, (text, bad) in enumerate(zip(texts, poor))], "doc_id long, text string, quality int")
+    scored = rank_quality(docs.drop("quality"), docs.select("doc_id", "quality"))
+    assert abs(scored.where("predicted = 0").count() - int(poor.sum())) <= 3
+
+
 def test_first_fit_decreasing_equals_a_scan():
     lengths = np.array([RNG.randint(1, 10) for _ in range(200)])
     bins, offsets = first_fit_decreasing(lengths, 10)
