@@ -163,3 +163,31 @@ def test_wide_products_need_no_further_sums(spark):
     assert "FlatMapGroupsInArrow" not in product._jdf.queryExecution().executedPlan().toString()
     got = {(r.bi, r.bj): r.data[0] for r in product.collect()}
     assert got == {(0, j): (j + 1) + (4.0 if j == 0 else 0.0) for j in range(60)} | {(1, j): 2.0 * (j + 1) for j in range(60)}
+
+
+@pytest.mark.parametrize("side, cells", [(40, 700), (10**12, 300)])
+def test_square_sends_cells_but_no_products(spark, side, cells):
+    rng = np.random.default_rng(3)
+    inner = rng.integers(0, side, 30)
+    made = {(int(a), int(b)): float(v) for a, b, v in zip(rng.choice(inner, cells), rng.choice(inner, cells), rng.integers(-2, 3, cells))}
+    want: dict[tuple[int, int], float] = {}
+    for (i, k), a in made.items():
+        for (k2, j), b in made.items():
+            if k == k2:
+                want[i, j] = want.get((i, j), 0.0) + a * b
+    found = mx.square(spark.createDataFrame([(i, j, v) for (i, j), v in made.items()], "i bigint, j bigint, v double"), 2, 100)
+    rows = found.collect()
+    assert len(rows) == len(want) and {(r.i, r.j): r.v for r in rows} == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
+
+
+def test_tile_product_in_many_parts(monkeypatch):
+    monkeypatch.setattr(mx, "TERMS_AT_ONCE", 100)
+    dense = np.random.default_rng(4).integers(0, 3, (30, 30)).astype(float)
+    i, j = np.nonzero(dense)
+    parts = list(mx._tile_product(i, j, dense[i, j], i, j, dense[i, j]))
+    found = np.zeros((30, 30))
+    for part in parts:
+        found[part["i"].to_numpy(), part["j"].to_numpy()] += part["v"].to_numpy()
+    assert len(parts) > 10 and (found == dense @ dense).all()
