@@ -21,7 +21,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 
     ``order`` must be a total order (break ties explicitly), so the ranks are deterministic.
     The sorted rows are checkpointed so that the partition positions used by both sides of the
-    final join come from one materialisation.
+    final join come from one materialisation. Without ``partition_by`` they stay in order, partition by partition.
     """
     keys = [F.col(c) for c in partition_by]
     sorted_rows = (df.orderBy(*keys, *order)
@@ -33,8 +33,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     offset_window = (Window.partitionBy(*partition_by).orderBy("_part")
                      .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(offset_window), F.lit(0)))
-    ranked = (sorted_rows.join(offsets.select("_part", *partition_by, "_offset", "_first"),
-                               ["_part", *partition_by])
+    offsets = offsets.select("_part", *partition_by, "_offset", "_first")
+    ranked = (sorted_rows.join(offsets if partition_by else F.broadcast(offsets), ["_part", *partition_by])
               .withColumn(rank_col, F.col("_offset") + F.col("_row") - F.col("_first") + 1)
               .drop("_part", "_row", "_offset", "_first"))
     return ranked

@@ -14,7 +14,7 @@ from tessera.operators.search_index import positional_index, write_index
 from tessera.operators.spelling import bare_word, corrections
 from tessera.session import job_dir, materialize, path_exists
 from tessera.sources.tables import text_lines
-from tessera.sources.text import read_groups, read_ranked_lines, write_groups
+from tessera.sources.text import read_group_lines, read_ranked_lines, write_groups, write_ranked_lines
 
 # Tokens and signatures in SQL, shared by the statements below.
 _TOKENS_SQL = """
@@ -92,16 +92,16 @@ def anagram_sorter(spark: SparkSession, folder: str, out_dir: str | None = None)
     Writes ``<out>/temp`` (one tab-joined group per line, unordered, in parallel) and then
     ``<out>/final`` (one file, groups in rank order). When ``temp`` is already complete (it has
     its success marker) from an earlier, interrupted run, only the ranking is rerun.
-    Returns ``(rank, signature, n_words, words)``.
+    Groups are sorted as lines, which are far smaller than lists of words. Returns ``(rank, signature, n_words, words)``.
     """
     out = out_dir or job_dir(spark, "anagram-sorter")
     temp, final = f"{out}/temp", f"{out}/final"
     if not path_exists(spark, f"{temp}/_SUCCESS"):
         groups = anagram_groups(spelling_counts(text_lines(spark, folder)))
         write_groups(groups, temp)
-    ranked = rank_groups(read_groups(spark, temp))
-    write_groups(ranked, final, ranked=True)
-    return ranked.select("rank", "signature", "n_words", "words")
+    ranked = rank_groups(read_group_lines(spark, temp))
+    write_ranked_lines(ranked, final)
+    return ranked.select("rank", "signature", "n_words", F.split("line", "\t").alias("words"))
 
 
 def anagram_ranked_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

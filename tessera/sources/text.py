@@ -38,6 +38,18 @@ def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
     return ranked.select("position", F.col("value").alias("text"))
 
 
+def write_ranked_lines(ranked: DataFrame, path: str) -> None:
+    """Write the ``line`` of every row to one file, from rank 1 on.
+
+    The rows must be in rank order already, partition by partition, as
+    :func:`tessera.operators.ranking.global_rank` returns them. One task passes them on and holds none; a row out of place is an error.
+    """
+    placed = ranked.select("rank", "line").coalesce(1).withColumn("place", F.monotonically_increasing_id() + 1)
+    line = F.when((F.col("place") == 1) & F.col("line").startswith(_MARK), F.concat(F.lit(_MARK), "line")).otherwise(F.col("line"))
+    checked = F.when(F.col("place") == F.col("rank"), line).otherwise(F.raise_error(F.lit("rows are not in rank order")))
+    placed.select(checked.alias("value")).write.mode("overwrite").text(path)
+
+
 def write_groups(groups: DataFrame, path: str, ranked: bool = False) -> None:
     """Write one line per group, its members joined by tabs (no trailing tab).
 
@@ -53,11 +65,16 @@ def write_groups(groups: DataFrame, path: str, ranked: bool = False) -> None:
         .write.mode("overwrite").text(path)
 
 
-def read_groups(spark: SparkSession, path: str) -> DataFrame:
-    """Read group lines back as ``(signature, n_words, words)``; a trailing tab is accepted."""
-    words = F.split(F.regexp_replace(F.col("value"), r"\A[ \t]+|[ \t]+\z", ""), "\t")
+def read_group_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read group lines back as ``(signature, n_words, line)``, without tabs or spaces around ``line``."""
+    line = F.regexp_replace(F.col("value"), r"\A[ \t]+|[ \t]+\z", "")
     return (spark.read.text(path)
             .where(F.col("value") != "")
-            .select(words.alias("words"))
-            .select(signature(F.col("words")[0]).alias("signature"),
-                    F.size("words").cast("bigint").alias("n_words"), "words"))
+            .select(line.alias("line"))
+            .select(signature(F.substring_index("line", "\t", 1)).alias("signature"),
+                    F.size(F.split("line", "\t")).cast("bigint").alias("n_words"), "line"))
+
+
+def read_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Read group lines back as ``(signature, n_words, words)``; a trailing tab is accepted."""
+    return read_group_lines(spark, path).select("signature", "n_words", F.split("line", "\t").alias("words"))

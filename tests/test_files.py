@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tessera.operators.anagrams import anagrams
+from tessera.operators.ranking import global_rank
 from tessera.plans import text
-from tessera.sources.text import read_groups, read_lines, read_ranked_lines, write_groups
+from tessera.sources.text import read_groups, read_lines, read_ranked_lines, write_groups, write_ranked_lines
 from tests.conftest import assert_same, duck
 
 FILES = {
@@ -62,3 +66,15 @@ def test_ranked_file_has_the_ranked_groups(spark, small_folder):
     got = text.anagram_ranked_file_lines(spark, small_folder)
     groups = text.ANAGRAM_GROUPS_SQL
     assert_same(got, duck(small_folder), f"SELECT rank, array_to_string(words, chr(9)) FROM ({groups})")
+
+
+def test_ranked_lines_are_written_without_a_sort(spark, tmp_out):
+    lines = spark.range(500).selectExpr("id", "concat('w', id * 7919 % 500) AS line").repartition(9)
+    ranked = global_rank(lines, [F.col("id").asc()])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "rangepartitioning" not in plan
+    write_ranked_lines(ranked, tmp_out)
+    assert [(r.position, r.text) for r in read_ranked_lines(spark, tmp_out).orderBy("position").collect()] == [
+        (n + 1, f"w{n * 7919 % 500}") for n in range(500)]
+    with pytest.raises(Exception, match="rank order"):
+        write_ranked_lines(ranked.orderBy(F.col("rank").desc()), f"{tmp_out}-2")
