@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import signature
-from tessera.operators.ranking import global_rank
 from tessera.session import checkpoint, hadoop_path, is_folder
 
 
@@ -32,10 +31,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(position, text)``: the numbered lines of a ranked group file, from 1."""
+    """``(position, text)``: the numbered lines of a ranked group file, from 1.
+
+    The lines of a split are in order already, so only the lines before each split are counted and nothing is sorted.
+    """
     lines = checkpoint(read_lines(spark, path))
-    ranked = global_rank(lines, [F.col("file_name").asc(), F.col("split").asc(), F.col("line").asc()], rank_col="position")
-    return ranked.select("position", F.col("value").alias("text"))
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("line").alias("first"))
+    before = Window.orderBy("file_name", "split").rowsBetween(Window.unboundedPreceding, -1)
+    begins = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("begin"))
+    return lines.join(F.broadcast(begins), ["file_name", "split"]).select(
+        (F.col("line") + F.col("begin")).alias("position"), F.col("value").alias("text"))
 
 
 def write_ranked_lines(ranked: DataFrame, path: str) -> None:
