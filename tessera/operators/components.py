@@ -94,4 +94,4 @@ def with_sizes(labels: DataFrame) -> DataFrame:
     large = F.col("n_vertices") * 1000 >= total
     giants = labels.join(F.broadcast(sizes.where(large)), "component")
     others = labels.join(F.broadcast(sizes.where(large).select("component")), "component", "left_anti")
-    return giants.unionByName(others.join(sizes.where(~large), "component")).select("id", "component", "n_vertices")
+    return giants.unionByName(others.join(sizes.where(~large).hint("merge"), "component")).select("id", "component", "n_vertices")

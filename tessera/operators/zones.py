@@ -3,6 +3,7 @@
 Every vertex learns the smallest id that reaches it and the smallest id it reaches. Where both are the same, it is
 in that id's group. Two vertices of one group always learn the same pair, so links between different pairs are
 dropped before the next pass. As soon as the links left fit the bound of one task, that task ends the search.
+Tables with a row per vertex are merged with the links, never broadcast: every pass would send one through the driver.
 """
 
 from __future__ import annotations
@@ -71,8 +72,9 @@ def _least_linked(links: DataFrame) -> DataFrame:
         if now == sums:  # ids only ever get smaller
             return state
         sums = now
-        onward = links.join(state, links.src == state.id).select(F.col("dst").alias("id"), "before", F.lit(None).cast("bigint").alias("after"))
-        back = links.join(state, links.dst == state.id).select(F.col("src").alias("id"), F.lit(None).cast("bigint").alias("before"), "after")
+        known = state.hint("merge")
+        onward = links.join(known, links.src == known.id).select(F.col("dst").alias("id"), "before", F.lit(None).cast("bigint").alias("after"))
+        back = links.join(known, links.dst == known.id).select(F.col("src").alias("id"), F.lit(None).cast("bigint").alias("before"), "after")
         state = materialize(state.unionByName(onward).unionByName(back).groupBy("id")
                             .agg(F.min("before").alias("before"), F.min("after").alias("after")), "least")
 
@@ -88,7 +90,7 @@ def mutual_groups(edges: DataFrame, one_task: int = 1_000_000) -> DataFrame:
     while links.count() > one_task:
         least = _least_linked(links)
         found.append(least.where("before = after").select(F.col("id").alias("node"), F.col("before").alias("component")))
-        open_ends = least.where("before <> after")
+        open_ends = least.where("before <> after").hint("merge")
         links = materialize(links.join(open_ends.toDF("src", "before", "after"), "src")
                             .join(open_ends.toDF("dst", "before", "after"), ["dst", "before", "after"]).select("src", "dst"), "links")
     found.append(links.coalesce(1).mapInArrow(_groups_at_once, "node bigint, component bigint"))
@@ -113,9 +115,9 @@ def _reached(links: DataFrame, start: int, one_task: int) -> DataFrame:
     newest = spark.createDataFrame([(start, "downstream"), (start, "upstream")], "component bigint, zone string")
     levels = [newest]
     while not newest.isEmpty():
-        ahead = ways.join(newest.withColumnRenamed("component", "src"), ["src", "zone"]).select(F.col("dst").alias("component"), "zone").distinct()
+        ahead = ways.join(newest.withColumnRenamed("component", "src").hint("merge"), ["src", "zone"]).select(F.col("dst").alias("component"), "zone").distinct()
         known = reduce(DataFrame.unionByName, levels)
-        newest = materialize(ahead.join(known, ["component", "zone"], "left_anti"), "reached")
+        newest = materialize(ahead.join(known.hint("merge"), ["component", "zone"], "left_anti"), "reached")
         levels = [materialize(known.unionByName(newest), "known")]
     return levels[0]
 
@@ -127,16 +129,17 @@ def link_zones(edges: DataFrame, one_task: int = 1_000_000) -> DataFrame:
     group, on a tie the one with the smallest id. ``zone`` is ``core``, ``upstream`` (reaches the core),
     ``downstream`` (reached from it) or ``other``. Without edges there are no rows.
     """
+    edges = materialize(edges.select("src", "dst").distinct(), "edges")
     groups = mutual_groups(edges, one_task)
-    labels = materialize(endpoint_ids(edges).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    labels = materialize(endpoint_ids(edges).join(groups.withColumnRenamed("node", "id").hint("merge"), "id", "left")
                          .select("id", F.coalesce("component", "id").alias("component")), "labels")
     sized = materialize(with_sizes(labels), "sized-groups")
     largest = sized.orderBy(F.col("n_vertices").desc(), "component").first()
     core = largest.component if largest else 0
-    between = (edges.where("src <> dst").select("src", "dst").distinct()
-               .join(labels.toDF("src", "a"), "src").join(labels.toDF("dst", "b"), "dst")
+    between = (edges.where("src <> dst")
+               .join(labels.toDF("src", "a").hint("merge"), "src").join(labels.toDF("dst", "b").hint("merge"), "dst")
                .where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
     zones = _reached(materialize(between, "group-links"), core, one_task).where(F.col("component") != core)
     inside = sized.where(F.col("component") == core).withColumn("zone", F.lit("core"))
-    outside = sized.where(F.col("component") != core).join(zones, "component", "left").fillna("other", ["zone"])
+    outside = sized.where(F.col("component") != core).join(zones.hint("merge"), "component", "left").fillna("other", ["zone"])
     return inside.unionByName(outside).select("id", F.col("component").alias("group_id"), F.col("n_vertices").alias("group_size"), "zone")

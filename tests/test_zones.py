@@ -7,8 +7,10 @@ from collections import Counter
 
 import pytest
 
+from tessera.operators import zones
 from tessera.operators.zones import link_zones
 from tessera.plans import graph
+from tessera.session import materialize
 from tests.conftest import spark_rows
 
 
@@ -55,3 +57,17 @@ def test_reversed_edges_swap_the_zones(spark, small_folder):
     back = link_zones(edges.selectExpr("dst AS src", "src AS dst"))
     swapped = back.replace({"upstream": "downstream", "downstream": "upstream"}, subset=["zone"])
     assert spark_rows(swapped) == spark_rows(graph.link_graph_zones(spark, small_folder))
+
+
+def test_passes_broadcast_no_table_of_vertices(spark, monkeypatch):
+    plans = []
+
+    def saved(df, name="table"):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, name)
+    monkeypatch.setattr(zones, "materialize", saved)
+    made = made_graph(6, 40, 55)
+    found = link_zones(spark.createDataFrame(made, "src bigint, dst bigint"), 0)
+    assert sorted(map(tuple, found.collect())) == expected(made)
+    joins = [plan for name, plan in plans if name in ("least", "links", "labels", "group-links") and "Join" in plan]
+    assert joins and not any("Broadcast" in plan for plan in joins)
