@@ -8,9 +8,12 @@ the touched rows, however large the model is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -257,27 +260,41 @@ def _empty_changes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], WEIGHTS_SCHEMA)
 
 
+def flat_features(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The feature positions of ``examples``: the row that each belongs to, its feature and its value."""
+    index, value = examples.column("index").combine_chunks(), examples.column("value").combine_chunks()
+    row = np.repeat(np.arange(len(index)), index.value_lengths().to_numpy())
+    return row, index.flatten().to_numpy(), value.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+
+
 def _local_steps(lr: float):
     """One shard's sequential steps on its own copy of the weights.
 
-    Rows are the feature positions ``(draw, label, feature, x, weight)`` of the shard's examples in a
-    round, with the shared weights; the result holds every feature's shared weight and its change.
+    Takes the shard's examples of a round and the shared weight of every feature in them; the result holds
+    every feature's shared weight and its change.
     """
-    import numpy as np
-    import pyarrow as pa
-
-    def run(table: pa.Table) -> pa.Table:
-        draw, label, x, weight = (table.column(c).to_numpy() for c in ("draw", "label", "x", "weight"))
-        features, column = np.unique(table.column("feature").to_numpy(), return_inverse=True)
-        shared = np.zeros(len(features))
-        shared[column] = weight
+    def run(batch: pa.Table, weights: pa.Table) -> pa.Table:
+        batch = batch.sort_by("draw")
+        row, feature, x = flat_features(batch)
+        order = np.argsort(weights.column("feature").to_numpy())
+        features, shared = weights.column("feature").to_numpy()[order], weights.column("weight").to_numpy()[order]
+        column = np.searchsorted(features, feature)
         copy = shared.copy()
-        order = np.argsort(draw, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(draw[order])) + 1):
-            at, values, y = column[rows], x[rows], float(label[rows[0]])
-            margin = float(copy[at] @ values)
-            scale = lr * y / (1.0 + np.exp(np.clip(y * margin, -700.0, 700.0)))
-            np.add.at(copy, at, scale * values)
+        draw = batch.column("draw").to_numpy()[row]
+        begins = np.flatnonzero(np.diff(draw, prepend=-1))
+        example = np.cumsum(np.diff(draw, prepend=-1) != 0) - 1
+        places = np.sort(example * len(features) + column)
+        repeats = set((places[1:][np.diff(places) == 0] // max(len(features), 1)).tolist())
+        labels = batch.column("label").to_numpy()[row[begins]].tolist()
+        ends = [*begins[1:].tolist(), len(row)]
+        for number, (begin, end, y) in enumerate(zip(begins.tolist(), ends, labels)):
+            at, values = column[begin:end], x[begin:end]
+            known = copy[at]
+            scale = lr * y / (1.0 + math.exp(min(max(y * float(known @ values), -700.0), 700.0)))
+            if number in repeats:
+                np.add.at(copy, at, scale * values)
+            else:
+                copy[at] = known + scale * values
         return pa.table({"feature": pa.array(features, pa.int64()), "weight": pa.array(shared, pa.float64()),
                          "delta": pa.array(copy - shared, pa.float64())})
 
@@ -289,12 +306,13 @@ def local_round(batch: DataFrame, base: DataFrame | None, changes: DataFrame | N
     """One round of local steps: the new ``changes`` after adding up what every shard changed.
 
     A shard's steps depend on each other, so they run in one task, which holds the examples of one
-    round only; the shards run in parallel.
+    round only; the shards run in parallel. Examples travel whole, and each shard gets the weight of a feature once.
     """
     ship_package(batch.sparkSession)
-    feats = explode_features(batch, ("shard", "draw"))
-    weights = current_weights(feats, base, changes).select("feature", "weight")
-    moved = feats.join(weights, "feature").groupBy("shard").applyInArrow(
+    used = batch.select("shard", F.explode("index").alias("feature")).distinct()
+    weights = used.join(current_weights(used, base, changes).select("feature", "weight"), "feature").toDF("feature", "of", "weight")
+    examples = batch.select("shard", "draw", "label", "index", "value").where(F.size("index") > 0)
+    moved = examples.groupBy("shard").cogroup(weights.groupBy("of")).applyInArrow(
         _local_steps(lr), "feature bigint, weight double, delta double")
     touched = moved.groupBy("feature").agg((F.max("weight") + F.sum("delta")).alias("weight"))
     return touched if changes is None else merge_weights(changes, touched)

@@ -258,3 +258,14 @@ def test_positions_of_drawn_files_equal_those_of_all(spark, small_folder):
         wanted = {(s, i % m) for s, m in sizes.items() for i in range(first, min(last, first + m))}
         assert wanted <= {r[:2] for r in found}
         assert {r[2] for r in found} == {r[2] for r in every if r[:2] in wanted}  # no file is sorted in vain
+
+
+def test_local_rounds_send_examples_whole(spark):
+    made = spark.range(8).selectExpr("0 AS shard", "id AS draw", "1L AS label", "array(1L, 1L, 2L) AS index", "array(1f, 2f, 1f) AS value")
+    moved = L.local_round(made, None, None)
+    assert "FlatMapCoGroupsInArrow" in moved._jdf.queryExecution().executedPlan().toString()
+    w = {1: 1.0, 2: 1.0}
+    for _ in range(8):
+        scale = 0.01 / (1 + math.exp(3 * w[1] + w[2]))
+        w = {1: w[1] + 3 * scale, 2: w[2] + scale}
+    assert {r.feature: pytest.approx(r.weight) for r in moved.collect()} == w
