@@ -409,24 +409,19 @@ def schedule(total: int, start: int, small_every: int, full_every: int) -> list[
 def _chunk_trainer(iterations: int, lr: float, l2: float):
     """Full-batch AdaGrad on one chunk of examples, from the chunk's starting weights.
 
-    Input rows are feature positions ``(ex, label, feature, x, weight)``; output is the chunk's
-    trained weight of every feature it saw.
+    Takes the chunk's examples and the weights ``(feature, weight)`` of their features, 1.0 where there is none;
+    output is the chunk's trained weight of every feature it saw.
     """
-    import numpy as np
-    import pyarrow as pa
-
-    def run(table: pa.Table) -> pa.Table:
-        ex = table.column("ex").to_numpy()
-        feature = table.column("feature").to_numpy()
-        x = table.column("x").to_numpy()
-        w0 = table.column("weight").to_numpy()
-        label = table.column("label").to_numpy().astype(np.float64)
-        ex_ids, row = np.unique(ex, return_inverse=True)
+    def run(examples: pa.Table, weights: pa.Table | None = None) -> pa.Table:
+        chunk = examples.column("chunk")[0].as_py()
+        place, feature, x = flat_features(examples)
+        ex_ids, row = np.unique(examples.column("ex").to_numpy()[place], return_inverse=True)
         feats, col = np.unique(feature, return_inverse=True)
         y = np.zeros(len(ex_ids))
-        y[row] = label
-        w = np.zeros(len(feats))
-        w[col] = w0
+        y[row] = examples.column("label").to_numpy()[place]
+        w = np.ones(len(feats))
+        if weights is not None:
+            w[np.searchsorted(feats, weights.column("feature").to_numpy())] = weights.column("weight").to_numpy()
         grad_sq = np.full(len(feats), 1e-8)
         n = len(ex_ids)
         for _ in range(iterations):
@@ -435,7 +430,8 @@ def _chunk_trainer(iterations: int, lr: float, l2: float):
             g = np.bincount(col, weights=s[row] * x, minlength=len(feats)) / n - l2 * w
             grad_sq += g * g
             w += lr * g / np.sqrt(grad_sq)
-        return pa.table({"feature": pa.array(feats, pa.int64()), "weight": pa.array(w, pa.float64())})
+        return pa.table({"chunk": pa.array([chunk] * len(feats), pa.int64()), "feature": pa.array(feats, pa.int64()),
+                         "weight": pa.array(w, pa.float64())})
 
     return run
 
@@ -448,21 +444,22 @@ def train_averaged(train: DataFrame, rounds: int = 3, chunk_size: int = 30000, i
     parallel tasks grows with the data and no task holds more than about ``chunk_size``
     examples. Each round, every chunk runs ``iterations`` full-batch AdaGrad steps (L2 towards
     0) from the current weights; a feature's new weight is the mean over the chunks that saw it.
+    Examples travel whole, and each chunk gets the weight of a feature once.
     Returns ``(feature, weight)`` for every feature in the training data.
     """
-    spark = train.sparkSession
-    ship_package(spark)
+    ship_package(train.sparkSession)
     n = train.count()
     chunks = max(1, -(-n // chunk_size))
-    keyed = train.select(F.pmod(F.xxhash64("file_no", "rec_no", F.lit(seed)), F.lit(chunks)).alias("chunk"),
-                         F.xxhash64("file_no", "rec_no").alias("ex"), "label", "index", "value")
-    feats = materialize(explode_features(keyed, ("chunk", "ex")), "chunked")
-    weights = None
+    examples = train.where(F.size("index") > 0).select(
+        F.pmod(F.xxhash64("file_no", "rec_no", F.lit(seed)), F.lit(chunks)).cast("bigint").alias("chunk"),
+        F.xxhash64("file_no", "rec_no").alias("ex"), "label", "index", "value").groupBy("chunk")
+    schema = f"chunk bigint, {WEIGHTS_SCHEMA}"
     fn = _chunk_trainer(iterations, lr, l2)
-    for _ in range(max(rounds, 1)):
-        current = (feats.withColumn("weight", F.lit(1.0)) if weights is None
-                   else feats.join(weights, "feature", "left")
-                   .withColumn("weight", F.coalesce("weight", F.lit(1.0))))
-        trained = current.groupBy("chunk").applyInArrow(fn, WEIGHTS_SCHEMA)
+    trained = examples.applyInArrow(lambda part: fn(part), schema)
+    for left in reversed(range(max(rounds, 1))):
+        trained = materialize(trained, "trained")
         weights = materialize(trained.groupBy("feature").agg(F.avg("weight").alias("weight")), "averaged")
+        if left:
+            known = trained.select("chunk", "feature").join(weights, "feature").groupBy("chunk")
+            trained = examples.cogroup(known).applyInArrow(lambda part, start: fn(part, start), schema)
     return weights

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import learn as L
 from tessera.plans import learn
+from tessera.session import materialize
 from tests.conftest import assert_same, duck, spark_rows
 
 # Worked examples: (shard, pos, label, index, value)
@@ -260,6 +261,21 @@ def test_positions_of_drawn_files_equal_those_of_all(spark, small_folder):
         assert {r[2] for r in found} == {r[2] for r in every if r[:2] in wanted}  # no file is sorted in vain
 
 
+def test_examples_are_trained_on_whole(spark, monkeypatch):
+    saved = []
+
+    def save(df, name="table"):
+        table = materialize(df, name)
+        saved.append(table.count())
+        return table
+    monkeypatch.setattr(L, "materialize", save)
+    made = spark.range(200).selectExpr("0 AS file_no", "id AS rec_no", "id % 2 * 2 - 1 AS label", "array(1L, 2L, 3L) AS index",
+                                       "array(1f, 2f, float(id % 2)) AS value")
+    trained = {r.feature: r.weight for r in L.train_averaged(made, chunk_size=50, iterations=20).collect()}
+    assert trained.keys() == {1, 2, 3} and trained[3] > 0
+    assert max(saved) <= 3 * 4  # a row per chunk and feature, not per example and feature
+
+
 def test_local_rounds_send_examples_whole(spark):
     made = spark.range(8).selectExpr("0 AS shard", "id AS draw", "1L AS label", "array(1L, 1L, 2L) AS index", "array(1f, 2f, 1f) AS value")
     moved = L.local_round(made, None, None)
