@@ -8,13 +8,13 @@ examples predicts every day at once.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.learn import sigmoid
-from tessera.operators.learn import explode_features
 from tessera.operators.ranking import running_sums
-from tessera.session import materialize
+from tessera.session import materialize, ship_package
 
 #: Weight, in examples, of the overall click rate in the rate of a feature.
 PRIOR = 50.0
@@ -40,22 +40,46 @@ def earlier_rates(examples: DataFrame) -> DataFrame:
     return files.select("file_no", ((known[0] + 0.5) / (known[1] + 1)).alias("rate"))
 
 
-def history_scores(examples: DataFrame, rates: DataFrame) -> DataFrame:
+def _add_evidence(examples: pa.Table, known: pa.Table) -> pa.Table:
+    """The summed evidence of every example's features; a feature without a row in ``known`` adds nothing."""
+    index, size = examples.column("index").combine_chunks(), examples.column("size").combine_chunks()
+    row = np.repeat(np.arange(len(index)), index.value_lengths().to_numpy())
+    wanted = index.flatten().to_numpy() * 256 + size.flatten().to_numpy()
+    keys = known.column("feature").to_numpy() * 256 + known.column("magnitude").to_numpy()
+    order = np.argsort(keys)
+    keys = np.append(keys[order], np.iinfo(np.int64).max)
+    evidence = np.append(known.column("evidence").to_numpy()[order], 0.0)
+    at = np.searchsorted(keys, wanted)
+    score = np.bincount(row, np.where(keys[at] == wanted, evidence[at], 0.0), len(index))
+    return examples.select(["file_no", "rec_no", "label"]).append_column("score", pa.array(score, pa.float64()))
+
+
+def history_scores(examples: DataFrame, rates: DataFrame, part_size: int = 300_000) -> DataFrame:
     """``(file_no, rec_no, label, rate, score)``: what an example's features say beyond the overall rate.
 
-    Every feature adds the log odds of its clicks in earlier files, less those of all examples there.
+    Every feature adds the log odds of its clicks in earlier files, less those of all examples there. Each file is
+    dealt into parts. Examples travel whole, and each part gets the log odds of a feature once.
     """
-    feats = explode_features(examples, ("file_no", "rec_no"), outer=True).withColumn("size", _magnitude(F.col("x")))
-    daily = feats.where(F.col("feature").isNotNull()).groupBy("feature", "size", "file_no").agg(
-        F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("c"))
+    ship_package(examples.sparkSession)
+    parts = max(1, -(-examples.count() // part_size))
+    sized = materialize(examples.select(
+        "file_no", F.pmod(F.xxhash64("rec_no"), F.lit(parts)).alias("part"), "rec_no", "label", "index",
+        F.transform("value", lambda x: _magnitude(x.cast("double"))).alias("size")).repartition("file_no", "part"), "sized-examples")
+    seen = materialize(sized.select("file_no", "part", "label", F.inline(F.arrays_zip(F.col("index").alias("feature"), "size")))
+                       .groupBy("file_no", "part", "feature", "size")
+                       .agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("c")), "seen-features")
+    daily = seen.groupBy("feature", "size", "file_no").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
     before = Window.partitionBy("feature", "size").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     n, c = (F.coalesce(F.sum(x).over(before), F.lit(0)) for x in ("n", "c"))
     rate = F.col("rate")
     odds = F.log((F.col("c_before") + PRIOR * rate) / (F.col("n_before") - F.col("c_before") + PRIOR * (1 - rate)))
     known = (daily.select("feature", "size", "file_no", n.alias("n_before"), c.alias("c_before")).where(F.col("n_before") > 0)
              .join(F.broadcast(rates), "file_no").select("feature", "size", "file_no", (odds - _log_odds(rate)).alias("evidence")))
-    summed = (feats.join(known, ["feature", "size", "file_no"], "left").groupBy("file_no", "rec_no", "label")
-              .agg(F.coalesce(F.sum("evidence"), F.lit(0.0)).alias("score")))
+    sent = seen.select("feature", "size", "file_no", "part").join(known, ["feature", "size", "file_no"]) \
+        .toDF("feature", "magnitude", "day", "of", "evidence")
+    summed = (sized.groupBy("file_no", "part").cogroup(sent.groupBy("day", "of"))
+              .applyInArrow(_add_evidence, "file_no int, rec_no bigint, label bigint, score double")
+              .groupBy("file_no", "rec_no", "label").agg(F.sum("score").alias("score")))
     return summed.join(F.broadcast(rates), "file_no")
 
 

@@ -8,10 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import click_history
 from tessera.operators.click_history import predict_from_history, ranking_quality
 from tessera.operators.learn import valid_examples
 from tessera.plans import evaluate
-from tests.conftest import assert_same, duck
+from tessera.sources.tables import click_examples
+from tests.conftest import assert_same, duck, spark_rows
 
 
 def scored(spark, rows):
@@ -61,3 +63,11 @@ def test_later_files_and_own_labels_change_nothing(spark, small_folder):
     changed = examples.withColumn("label", F.when(F.col("file_no") >= 9, -F.col("label")).otherwise(F.col("label"))).where("file_no < 15")
     after = {(r.file_no, r.rec_no): r.probability for r in predict_from_history(changed).collect() if r.file_no <= 9}
     assert before == pytest.approx(after)
+
+
+def test_history_sends_examples_whole(spark, small_folder):
+    examples = valid_examples(click_examples(spark, small_folder))
+    rates = click_history.earlier_rates(examples)
+    at_once, in_parts = (click_history.history_scores(examples, rates, size) for size in (300_000, 100))
+    assert "Generate" not in in_parts._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(at_once) == spark_rows(in_parts)
